@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portolan.session import broadcast_if_small
+from portolan.session import broadcast_if_small, materialize
 
 LOOKUP_MAX_ROWS = 1_000_000
 """Largest code book or alias list that is broadcast; beyond it joins shuffle."""
@@ -39,6 +39,27 @@ def unique_aliases(aliases: DataFrame) -> DataFrame:
     return aliases.groupBy("variant").agg(F.min("canonical").alias("canonical"))
 
 
+def lookup_key(code_set: Column, code: Column) -> Column:
+    """One string key for a (code set, code) pair; NULL when the code is NULL."""
+    return F.concat(code_set, F.lit("\u0000"), code)
+
+
+def prepare_codebook(codes: DataFrame) -> DataFrame:
+    """The code book keyed by (code set, code) with one label per key, checkpointed
+    and marked for broadcast when its checked size allows.  Prepare once; every
+    decode join then reuses the same broadcast."""
+    book = unique_codebook(codes).select(
+        lookup_key(F.col("code_set"), F.col("code")).alias("_book_key"), F.col("label").alias("_book_label")
+    )
+    return broadcast_if_small(materialize(book), LOOKUP_MAX_ROWS)
+
+
+def prepare_aliases(aliases: DataFrame) -> DataFrame:
+    """The alias list with one canonical name per variant, checkpointed and marked
+    for broadcast when its checked size allows (prepare once, reuse everywhere)."""
+    return broadcast_if_small(materialize(unique_aliases(aliases)), LOOKUP_MAX_ROWS)
+
+
 def decode_codes(
     df: DataFrame,
     codebook: DataFrame,
@@ -49,31 +70,32 @@ def decode_codes(
 
     ``keys`` maps a column name (also its code set) to the expression giving its
     lookup key.  A NULL or unmatched key gives ``default``; the row count never
-    changes.  The code book is broadcast (after a size check), so the large side
-    is never shuffled and hot codes cause no skew.
+    changes.  ``codebook`` comes from ``prepare_codebook``: one broadcast
+    (after a size check) serves every column, so the large side is never
+    shuffled and hot codes cause no skew.
     """
-    book = broadcast_if_small(unique_codebook(codebook), LOOKUP_MAX_ROWS)
-    out = df
-    for column, key in keys.items():
-        part = book.where(F.col("code_set") == F.lit(column)).select(
-            F.col("code").alias(f"_code_{column}"), F.col("label").alias(f"_label_{column}")
-        )
-        out = out.withColumn(f"_key_{column}", key).join(
-            part, F.col(f"_key_{column}") == F.col(f"_code_{column}"), "left"
+    out = df.select("*", *[lookup_key(F.lit(c), key).alias(f"_key_{c}") for c, key in keys.items()])
+    for column in keys:
+        book = codebook.select(
+            F.col("_book_key").alias(f"_code_{column}"), F.col("_book_label").alias(f"_label_{column}")
         )
-        out = out.withColumn(column, F.coalesce(F.col(f"_label_{column}"), F.lit(default))).drop(
-            f"_key_{column}", f"_code_{column}", f"_label_{column}"
-        )
-    return out.select(*df.columns)
+        out = out.join(book, F.col(f"_key_{column}") == F.col(f"_code_{column}"), "left")
+    return out.select(
+        *[
+            F.coalesce(F.col(f"_label_{c}"), F.lit(default)).alias(c) if c in keys else F.col(c)
+            for c in df.columns
+        ]
+    )
 
 
 def apply_aliases(df: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
     """Replace a name equal to an alias variant by its canonical name, once.
 
     Aliases do not chain: a canonical name that is itself a variant is kept.
-    Unlisted names pass through unchanged.
+    Unlisted names pass through unchanged.  ``aliases`` comes from
+    ``prepare_aliases``.
     """
-    book = broadcast_if_small(unique_aliases(aliases), LOOKUP_MAX_ROWS).select(
+    book = aliases.select(
         F.col("variant").alias("_variant"), F.col("canonical").alias("_canonical")
     )
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portolan.functions import code_text, is_filled
-from portolan.operators.cleaning import ascending_nulls_last, first_per_key, unique_codebook
+from portolan.operators.cleaning import ascending_nulls_last, first_per_key, lookup_key, prepare_codebook
 from portolan.plans.warehouse import (
     FACT_ORDER_COLUMNS,
     FACT_YEAR,
@@ -20,7 +20,6 @@ from portolan.plans.warehouse import (
     clean_residence,
     warehouse_root,
 )
-from portolan.session import broadcast_if_small
 from portolan.sources.catalog import (
     ARRIVAL_RECORDS,
     CAPITAL_YEARS,
@@ -183,8 +182,8 @@ def codebook_coverage(records: DataFrame, codes: DataFrame) -> DataFrame:
         ).alias("c")
     ).select("c.code_set", "c.code")
     counts = stacked.groupBy("code_set", "code").agg(F.count(F.lit(1)).alias("rows"))
-    book = broadcast_if_small(unique_codebook(codes).select("code_set", "code"), 1_000_000)
-    return counts.join(book, ["code_set", "code"], "left_anti")
+    book = prepare_codebook(codes)
+    return counts.join(book, lookup_key(F.col("code_set"), F.col("code")) == F.col("_book_key"), "left_anti")
 
 
 def quarantine_rejected_arrivals(

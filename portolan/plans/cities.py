@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from portolan.functions import ratio
 from portolan.operators.measures import weighted_mean
 from portolan.operators.ranking import top_k, top_per_group
-from portolan.plans.warehouse import RawInputs, load_city_demographics_facts
+from portolan.plans.warehouse import Warehouse
 
 LARGE_CITY = 500_000
 """Default population a city must exceed to count as large."""
@@ -106,7 +106,7 @@ def city_gender_ratio(cities: DataFrame) -> DataFrame:
 
 
 def _cities(spark: SparkSession, raw_root: str) -> DataFrame:
-    return load_city_demographics_facts(RawInputs(spark, raw_root).city_demographics)
+    return Warehouse.from_raw(spark, raw_root).cities
 
 
 def foreign_born_density_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:

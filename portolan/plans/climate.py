@@ -9,7 +9,7 @@ from portolan.functions import decade_label, iso_date, text_to_float
 from portolan.operators.dimensions import attach_name
 from portolan.operators.ranking import top_k, top_per_group
 from portolan.plans.arrivals import trailing_mean
-from portolan.plans.warehouse import RawInputs, Warehouse, load_global_temperature_facts
+from portolan.plans.warehouse import RawInputs, Warehouse
 
 BASELINE_YEARS = (1951, 1980)
 CLIMATOLOGY_YEARS = (1961, 1990)
@@ -156,7 +156,7 @@ def _readings(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def _global(spark: SparkSession, raw_root: str) -> DataFrame:
-    return load_global_temperature_facts(RawInputs(spark, raw_root).land_temperatures)
+    return Warehouse.from_raw(spark, raw_root).global_temperatures
 
 
 def temperature_by_decade_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -32,6 +32,8 @@ from portolan.operators.cleaning import (
     ascending_nulls_last,
     decode_codes,
     first_per_key,
+    prepare_aliases,
+    prepare_codebook,
 )
 from portolan.operators.dimensions import DIMENSION_MAX_ROWS, attach_name, dense_ids, lookup_key
 from portolan.operators.ranking import rank_within
@@ -77,16 +79,17 @@ def code_keys() -> dict[str, object]:
     return {c: code_text(F.col(c), numeric=c in NUMERIC_CODED_COLUMNS) for c in CODED_COLUMNS}
 
 
-def stage_arrivals(records: DataFrame, codes: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def stage_arrivals(records: DataFrame, codebook: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Decode the six coded columns into labels, keeping every raw row.
 
     Only the 14 declared columns remain (plus any ``extra`` raw columns passed
     through).  Years, months, day numbers and birth years are the exported
     doubles truncated to integers.  A NULL or unmatched code decodes to
-    ``UNKNOWN``; labels are copied exactly as stored.
+    ``UNKNOWN``; labels are copied exactly as stored.  ``codebook`` comes from
+    ``prepare_codebook``.
     """
     base = records.select(*STAGED_ARRIVALS.columns, *extra)
-    decoded = decode_codes(base, codes, code_keys())
+    decoded = decode_codes(base, codebook, code_keys())
     return decoded.select(
         F.col("cicid").cast("bigint").alias("cicid"),
         to_int("i94yr").alias("i94yr"),
@@ -106,7 +109,7 @@ def stage_arrivals(records: DataFrame, codes: DataFrame, extra: Sequence[str] =
     )
 
 
-def residence_labels(records: DataFrame, codes: DataFrame) -> DataFrame:
+def residence_labels(records: DataFrame, codebook: DataFrame) -> DataFrame:
     """Distinct decoded residence labels of the arrivals (``label``).
 
     The same set as the ``i94res`` labels of the staged rows, but the distinct
@@ -114,7 +117,7 @@ def residence_labels(records: DataFrame, codes: DataFrame) -> DataFrame:
     """
     distinct_codes = records.select(code_text(F.col("i94res"), numeric=True).alias("code")).distinct()
     labelled = decode_codes(
-        distinct_codes.withColumn("i94res", F.col("code")), codes, {"i94res": F.col("code")}
+        distinct_codes.withColumn("i94res", F.col("code")), codebook, {"i94res": F.col("code")}
     )
     return labelled.select(F.col("i94res").alias("label")).distinct()
 
@@ -359,12 +362,15 @@ def _lookup_dimension(dimension: DataFrame) -> DataFrame:
     return broadcast_if_small(dimension, DIMENSION_MAX_ROWS)
 
 
+_SESSION_WAREHOUSES: dict[tuple, Warehouse] = {}
+
+
 class Warehouse:
-    """All tables of the data lake, derived lazily from the raw inputs.
+    """All tables of the data lake, derived from the raw inputs.
 
-    Only the country dimension is materialised (checkpointed into the shared
-    folder), because every fact and analysis joins it; everything else stays
-    one lazy plan that Spark optimises end to end.
+    Each table is built on first use and checkpointed into the shared folder,
+    so the analyses of one session share one copy of the lookups, the
+    dimension and every fact instead of rebuilding them per query.
     """
 
     def __init__(self, raw: RawInputs, year: int = FACT_YEAR):
@@ -374,15 +380,29 @@ class Warehouse:
 
     @classmethod
     def from_raw(cls, spark: SparkSession, raw_root: str, year: int = FACT_YEAR) -> Warehouse:
-        return cls(RawInputs(spark, raw_root), year)
+        """The session's warehouse for a raw folder.
+
+        Reused while the raw files are unchanged (same sizes, counts and
+        modification times); any change gives a fresh warehouse.
+        """
+        raw = RawInputs(spark, raw_root)
+        key = (spark.sparkContext.applicationId, raw.root, year, raw.fingerprint())
+        wh = _SESSION_WAREHOUSES.get(key)
+        if wh is None:
+            wh = _SESSION_WAREHOUSES[key] = cls(raw, year)
+        return wh
 
-    @property
+    @cached_property
     def aliases(self) -> DataFrame:
-        return self.raw.country_aliases
+        return prepare_aliases(self.raw.country_aliases)
+
+    @cached_property
+    def codebook(self) -> DataFrame:
+        return prepare_codebook(self.raw.arrival_codes)
 
     @cached_property
     def staged(self) -> DataFrame:
-        return stage_arrivals(self.raw.arrival_records, self.raw.arrival_codes)
+        return stage_arrivals(self.raw.arrival_records, self.codebook)
 
     @cached_property
     def name_sources(self) -> DataFrame:
@@ -391,7 +411,7 @@ class Warehouse:
             self.raw.capital_panel,
             self.raw.press_panel,
             self.raw.country_temperatures,
-            residence_labels(self.raw.arrival_records, self.raw.arrival_codes),
+            residence_labels(self.raw.arrival_records, self.codebook),
             self.aliases,
         )
 
@@ -401,31 +421,33 @@ class Warehouse:
 
     @cached_property
     def arrivals(self) -> DataFrame:
-        return load_arrival_facts(self.staged, self.dimension, self.aliases, self.year)
+        return materialize(load_arrival_facts(self.staged, self.dimension, self.aliases, self.year))
 
     @cached_property
     def gdp(self) -> DataFrame:
-        return load_gdp_facts(self.raw.gdp_panel, self.dimension, self.aliases)
+        return materialize(load_gdp_facts(self.raw.gdp_panel, self.dimension, self.aliases))
 
     @cached_property
     def human_capital(self) -> DataFrame:
-        return load_human_capital_facts(self.raw.capital_panel, self.dimension, self.aliases)
+        return materialize(load_human_capital_facts(self.raw.capital_panel, self.dimension, self.aliases))
 
     @cached_property
     def press_freedom(self) -> DataFrame:
-        return load_press_freedom_facts(self.raw.press_panel, self.dimension, self.aliases)
+        return materialize(load_press_freedom_facts(self.raw.press_panel, self.dimension, self.aliases))
 
     @cached_property
     def global_temperatures(self) -> DataFrame:
-        return load_global_temperature_facts(self.raw.land_temperatures)
+        return materialize(load_global_temperature_facts(self.raw.land_temperatures))
 
     @cached_property
     def country_temperatures(self) -> DataFrame:
-        return load_country_temperature_facts(self.raw.country_temperatures, self.dimension, self.aliases)
+        return materialize(
+            load_country_temperature_facts(self.raw.country_temperatures, self.dimension, self.aliases)
+        )
 
     @cached_property
     def cities(self) -> DataFrame:
-        return load_city_demographics_facts(self.raw.city_demographics)
+        return materialize(load_city_demographics_facts(self.raw.city_demographics))
 
     def named_arrivals(self) -> DataFrame:
         """Arrivals with ``origin_country`` (the dimension name of the origin id)."""
@@ -506,7 +528,8 @@ def build_warehouse(spark: SparkSession, raw_root: str, out_root: str, year: int
     if out_root.rstrip("/") == raw_root.rstrip("/"):
         raise ValueError("the warehouse root must differ from the raw input folder")
     raw = RawInputs(spark, raw_root)
-    write_stored(stage_arrivals(raw.arrival_records, raw.arrival_codes), out_root, STAGED_ARRIVALS)
+    aliases = prepare_aliases(raw.country_aliases)
+    write_stored(stage_arrivals(raw.arrival_records, prepare_codebook(raw.arrival_codes)), out_root, STAGED_ARRIVALS)
     stored = StoredWarehouse(spark, out_root)
     names = country_name_sources(
         raw.gdp_panel,
@@ -514,11 +537,10 @@ def build_warehouse(spark: SparkSession, raw_root: str, out_root: str, year: int
         raw.press_panel,
         raw.country_temperatures,
         stored.staged.select(F.col("i94res").alias("label")).distinct(),
-        raw.country_aliases,
+        aliases,
     )
     write_stored(build_country_dimension(names), out_root, COUNTRY_DIMENSION)
     dim = stored.dimension
-    aliases = raw.country_aliases
     write_stored(load_arrival_facts(stored.staged, dim, aliases, year), out_root, ARRIVALS_FACT)
     write_stored(load_gdp_facts(raw.gdp_panel, dim, aliases), out_root, GDP_FACT)
     write_stored(load_human_capital_facts(raw.capital_panel, dim, aliases), out_root, HUMAN_CAPITAL_FACT)
@@ -563,15 +585,19 @@ def stage_arrivals_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     """Write the staging table for a raw folder and return it as stored."""
     raw = RawInputs(spark, raw_root)
     return _write_and_read(
-        stage_arrivals(raw.arrival_records, raw.arrival_codes), warehouse_root(spark, raw_root), STAGED_ARRIVALS
+        stage_arrivals(raw.arrival_records, prepare_codebook(raw.arrival_codes)),
+        warehouse_root(spark, raw_root),
+        STAGED_ARRIVALS,
     )
 
 
-def _stored_dimension(spark: SparkSession, raw_root: str) -> tuple[RawInputs, StoredWarehouse]:
-    """Write staging and the dimension (in that order) and return readers."""
+def _stored_dimension(spark: SparkSession, raw_root: str) -> tuple[DataFrame, RawInputs, StoredWarehouse]:
+    """Write staging and the dimension (in that order); return the prepared
+    aliases and readers."""
     raw = RawInputs(spark, raw_root)
     root = warehouse_root(spark, raw_root)
-    write_stored(stage_arrivals(raw.arrival_records, raw.arrival_codes), root, STAGED_ARRIVALS)
+    aliases = prepare_aliases(raw.country_aliases)
+    write_stored(stage_arrivals(raw.arrival_records, prepare_codebook(raw.arrival_codes)), root, STAGED_ARRIVALS)
     stored = StoredWarehouse(spark, root)
     names = country_name_sources(
         raw.gdp_panel,
@@ -579,40 +605,40 @@ def _stored_dimension(spark: SparkSession, raw_root: str) -> tuple[RawInputs, St
         raw.press_panel,
         raw.country_temperatures,
         stored.staged.select(F.col("i94res").alias("label")).distinct(),
-        raw.country_aliases,
+        aliases,
     )
     write_stored(build_country_dimension(names), root, COUNTRY_DIMENSION)
-    return raw, stored
+    return aliases, raw, stored
 
 
 def build_country_dimension_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     """Write staging and the country dimension; return the dimension as stored."""
-    _, stored = _stored_dimension(spark, raw_root)
+    _, _, stored = _stored_dimension(spark, raw_root)
     return read_stored(spark, stored.root, COUNTRY_DIMENSION)
 
 
 def load_arrival_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     """Write staging, dimension and the arrivals fact; return the fact as stored."""
-    raw, stored = _stored_dimension(spark, raw_root)
-    fact = load_arrival_facts(stored.staged, stored.dimension, raw.country_aliases)
+    aliases, raw, stored = _stored_dimension(spark, raw_root)
+    fact = load_arrival_facts(stored.staged, stored.dimension, aliases)
     return _write_and_read(fact, stored.root, ARRIVALS_FACT)
 
 
 def load_gdp_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
-    raw, stored = _stored_dimension(spark, raw_root)
-    fact = load_gdp_facts(raw.gdp_panel, stored.dimension, raw.country_aliases)
+    aliases, raw, stored = _stored_dimension(spark, raw_root)
+    fact = load_gdp_facts(raw.gdp_panel, stored.dimension, aliases)
     return _write_and_read(fact, stored.root, GDP_FACT)
 
 
 def load_human_capital_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
-    raw, stored = _stored_dimension(spark, raw_root)
-    fact = load_human_capital_facts(raw.capital_panel, stored.dimension, raw.country_aliases)
+    aliases, raw, stored = _stored_dimension(spark, raw_root)
+    fact = load_human_capital_facts(raw.capital_panel, stored.dimension, aliases)
     return _write_and_read(fact, stored.root, HUMAN_CAPITAL_FACT)
 
 
 def load_press_freedom_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
-    raw, stored = _stored_dimension(spark, raw_root)
-    fact = load_press_freedom_facts(raw.press_panel, stored.dimension, raw.country_aliases)
+    aliases, raw, stored = _stored_dimension(spark, raw_root)
+    fact = load_press_freedom_facts(raw.press_panel, stored.dimension, aliases)
     return _write_and_read(fact, stored.root, PRESS_FREEDOM_FACT)
 
 
@@ -624,8 +650,8 @@ def load_global_temperature_facts_from_raw(spark: SparkSession, raw_root: str) -
 
 
 def load_country_temperature_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
-    raw, stored = _stored_dimension(spark, raw_root)
-    fact = load_country_temperature_facts(raw.country_temperatures, stored.dimension, raw.country_aliases)
+    aliases, raw, stored = _stored_dimension(spark, raw_root)
+    fact = load_country_temperature_facts(raw.country_temperatures, stored.dimension, aliases)
     return _write_and_read(fact, stored.root, COUNTRY_TEMPERATURE_FACT)
 
 

@@ -151,6 +151,45 @@ def table_folder(root: str, table: TableSpec) -> str:
     return f"{root.rstrip('/')}/" + table.name.replace(".", "/")
 
 
+SMALL_INPUT_BYTES = 1 << 30
+"""Inputs below this size are spread over all cores right after the scan."""
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size in bytes of the files under ``path``."""
+    fs, hadoop_path = _file_system(spark, path)
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
+def path_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(size, file count, modification time) of ``path``; changes when its files do."""
+    fs, hadoop_path = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
+        return (path, None)
+    summary = fs.getContentSummary(hadoop_path)
+    status = fs.getFileStatus(hadoop_path)
+    return (path, int(summary.getLength()), int(summary.getFileCount()), int(status.getModificationTime()))
+
+
+def spread_small(df: DataFrame, size_bytes: int, small_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
+    """Round-robin a small input over the cluster's cores.
+
+    A small file often holds a single row group, which Spark reads in one task;
+    everything up to the first shuffle would then run on one core.  Large
+    inputs already arrive as one split per block and are left alone, so the
+    extra exchange never costs more than ``small_bytes`` of shuffle.
+    """
+    if size_bytes < small_bytes:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return df
+
+
 class RawInputs:
     """The raw exports under one folder, one Parquet table per input.
 
@@ -158,16 +197,23 @@ class RawInputs:
     columns (an absent declared column raises).  Nothing is read until used.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, small_bytes: int = SMALL_INPUT_BYTES):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.small_bytes = small_bytes
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def fingerprint(self) -> tuple:
+        """Fingerprint of every raw table file; equal fingerprints mean unchanged inputs."""
+        return tuple(path_fingerprint(self.spark, self.path(name)) for name in RAW_TABLES)
+
     def read(self, name: str) -> DataFrame:
-        """A raw table as stored, every column kept."""
-        return self.spark.read.parquet(self.path(name))
+        """A raw table as stored, every column kept (small inputs spread over all cores)."""
+        path = self.path(name)
+        df = self.spark.read.parquet(path)
+        return spread_small(df, stored_bytes(self.spark, path), self.small_bytes)
 
     def declared(self, name: str) -> DataFrame:
         """A raw table reduced to its declared columns."""

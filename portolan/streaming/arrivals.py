@@ -27,7 +27,7 @@ from portolan.plans.warehouse import (
     stage_arrivals,
     warehouse_root,
 )
-from portolan.operators.cleaning import decode_codes
+from portolan.operators.cleaning import decode_codes, prepare_codebook
 from portolan.operators.dimensions import lookup_key
 from portolan.session import materialize
 from portolan.sources.catalog import ARRIVAL_RECORDS, ARRIVALS_FACT, RawInputs
@@ -126,11 +126,11 @@ STREAMED_FACT = TableSpec(
 
 
 def arrival_fact_stream(
-    records: DataFrame, codes: DataFrame, dimension: DataFrame, aliases: DataFrame, year: int = FACT_YEAR
+    records: DataFrame, codebook: DataFrame, dimension: DataFrame, aliases: DataFrame, year: int = FACT_YEAR
 ) -> DataFrame:
     """Streaming aggregate holding, per admission id, the first row seen so far
     by the fact's ordering (state: one row per id)."""
-    staged = stage_arrivals(records, codes)
+    staged = stage_arrivals(records, codebook)
     in_year = staged.where(F.col("i94yr") == year)
     keyed = lookup_key(clean_residence(in_year, aliases), dimension, "_residence", "origin_country_id")
     rows = keyed.select(*arrival_fact_columns())
@@ -145,7 +145,7 @@ def arrival_fact_stream(
 def stream_arrival_facts(
     spark: SparkSession,
     source: str,
-    codes: DataFrame,
+    codebook: DataFrame,
     dimension: DataFrame,
     aliases: DataFrame,
     store: str,
@@ -160,7 +160,7 @@ def stream_arrival_facts(
     equals the batch fact whatever the batch split, order or restarts.
     """
     records = read_arrival_stream(spark, source, max_files_per_trigger, file_pattern)
-    stream = arrival_fact_stream(records, codes, dimension, aliases)
+    stream = arrival_fact_stream(records, codebook, dimension, aliases)
     writer = stream.writeStream.outputMode("update").foreachBatch(
         _merge_sink(store, STREAMED_FACT, ["immigration_id"], "bucket")
     )
@@ -174,7 +174,7 @@ ORIGIN_COUNTS = spec("stream.origin_counts", [("residence_label", "string"), ("a
 
 
 def stream_origin_counts(
-    spark: SparkSession, source: str, codes: DataFrame, store: str, checkpoint: str,
+    spark: SparkSession, source: str, codebook: DataFrame, store: str, checkpoint: str,
     max_files_per_trigger: int | None = None, file_pattern: str | None = None,
 ) -> DataFrame:
     """Running arrivals per decoded residence label (every row counts).
@@ -183,7 +183,7 @@ def stream_origin_counts(
     complete current counts, replacing the table.
     """
     records = read_arrival_stream(spark, source, max_files_per_trigger, file_pattern)
-    decoded = decode_codes(records.select("i94res"), codes, {"i94res": code_keys()["i94res"]})
+    decoded = decode_codes(records.select("i94res"), codebook, {"i94res": code_keys()["i94res"]})
     counts = decoded.groupBy(F.col("i94res").alias("residence_label")).agg(F.count(F.lit(1)).alias("arrivals"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -201,7 +201,7 @@ PORT_DAY_COUNTS = spec(
 
 
 def stream_daily_port_counts(
-    spark: SparkSession, source: str, codes: DataFrame, store: str, checkpoint: str,
+    spark: SparkSession, source: str, codebook: DataFrame, store: str, checkpoint: str,
     late_filing: str = LATE_FILING, max_files_per_trigger: int | None = None, file_pattern: str | None = None,
 ) -> DataFrame:
     """Arrivals per decoded port and arrival day from a stream ordered by filing.
@@ -212,7 +212,7 @@ def stream_daily_port_counts(
     their rows in a table partitioned by arrival day.
     """
     records = read_arrival_stream(spark, source, max_files_per_trigger, file_pattern)
-    decoded = decode_codes(records.select("i94port", "arrdate"), codes, {"i94port": code_keys()["i94port"]})
+    decoded = decode_codes(records.select("i94port", "arrdate"), codebook, {"i94port": code_keys()["i94port"]})
     events = decoded.select(
         normalize_text("i94port").alias("port"), sas_date("arrdate").alias("arrival_date")
     ).where(F.col("arrival_date").isNotNull())
@@ -246,7 +246,7 @@ def stream_arrival_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFra
     wh = Warehouse.from_raw(spark, raw_root)
     store, checkpoint = _stream_paths(spark, raw_root, "arrival_facts")
     return stream_arrival_facts(
-        spark, wh.raw.root, wh.raw.arrival_codes, wh.dimension, wh.aliases, store, checkpoint,
+        spark, wh.raw.root, wh.codebook, wh.dimension, wh.aliases, store, checkpoint,
         file_pattern=RAW_ARRIVALS_FILE,
     )
 
@@ -255,7 +255,7 @@ def stream_origin_counts_from_raw(spark: SparkSession, raw_root: str) -> DataFra
     raw = RawInputs(spark, raw_root)
     store, checkpoint = _stream_paths(spark, raw_root, "origin_counts")
     return stream_origin_counts(
-        spark, raw.root, raw.arrival_codes, store, checkpoint, file_pattern=RAW_ARRIVALS_FILE
+        spark, raw.root, prepare_codebook(raw.arrival_codes), store, checkpoint, file_pattern=RAW_ARRIVALS_FILE
     )
 
 
@@ -263,5 +263,5 @@ def stream_daily_port_counts_from_raw(spark: SparkSession, raw_root: str) -> Dat
     raw = RawInputs(spark, raw_root)
     store, checkpoint = _stream_paths(spark, raw_root, "daily_port_counts")
     return stream_daily_port_counts(
-        spark, raw.root, raw.arrival_codes, store, checkpoint, file_pattern=RAW_ARRIVALS_FILE
+        spark, raw.root, prepare_codebook(raw.arrival_codes), store, checkpoint, file_pattern=RAW_ARRIVALS_FILE
     )
