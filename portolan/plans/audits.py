@@ -20,6 +20,7 @@ from portolan.plans.warehouse import (
     clean_residence,
     warehouse_root,
 )
+from portolan.session import materialize
 from portolan.sources.catalog import (
     ARRIVAL_RECORDS,
     CAPITAL_YEARS,
@@ -191,14 +192,15 @@ def quarantine_rejected_arrivals(
 ) -> DataFrame:
     """Every staged row the arrivals fact leaves out, with the first reason.
 
-    Each raw row gets a unique row id; the kept row of each admission id is
-    chosen as in the fact (with the row id as the last tie-break) and rows are
-    matched back by row id, a key with no skew.  Reasons: ``country`` (residence
-    not in the dimension), ``year`` (not the fact year), ``duplicate``.
+    Each raw row gets a unique row id, checkpointed once so that both uses
+    below see the same ids; the kept row of each admission id is chosen as in
+    the fact (with the row id as the last tie-break) and rows are matched back
+    by row id, a key with no skew.  Reasons: ``country`` (residence not in the
+    dimension), ``year`` (not the fact year), ``duplicate``.
     """
     rows = clean_residence(staged.withColumn("_row", F.monotonically_increasing_id()), aliases)
     names = dimension.select(F.col("country_name").alias("_residence"), F.col("country_id").alias("_id"))
-    rows = rows.join(names, "_residence", "left")
+    rows = materialize(rows.join(names, "_residence", "left"))
     eligible = rows.where(F.col("_id").isNotNull() & (F.col("i94yr") == year))
     facts = eligible.select("_row", *arrival_fact_columns("_id"))
     w_order = ascending_nulls_last(FACT_ORDER_COLUMNS) + [F.col("_row").asc()]
