@@ -102,13 +102,14 @@ def read_table(
     """Read a table and conform it to its spec.
 
     CSV is read as text with a header (no inference, no positional schema), so
-    files with undeclared or reordered columns still bind by name.  Parquet
-    recovers partition columns from folder names.
+    files with undeclared or reordered columns still bind by name.  Parquet is
+    read with the declared schema (an empty table has no files to infer it
+    from) and recovers partition columns from folder names.
     """
     if data_format == "csv":
         df = spark.read.options(header="true", inferSchema="false", **options).csv(path)
     elif data_format == "parquet":
-        df = spark.read.parquet(path)
+        df = spark.read.schema(table.schema).parquet(path)
     else:
         raise SchemaError(f"{table.name}: unsupported format {data_format!r}")
     return conform(df, table)

@@ -34,7 +34,7 @@ from portolan.sources.catalog import ARRIVAL_RECORDS, ARRIVALS_FACT, RawInputs
 from portolan.sources.tables import TableSpec, conform, spec
 
 LATE_FILING = "200 days"
-"""How long after an arrival its record may still be filed and must count."""
+"""How long after an arrival its record may still be filed."""
 
 KEY_BUCKETS = 64
 """Hash buckets of the streamed arrivals fact; a batch rewrites only touched buckets."""
@@ -202,14 +202,20 @@ PORT_DAY_COUNTS = spec(
 
 def stream_daily_port_counts(
     spark: SparkSession, source: str, codebook: DataFrame, store: str, checkpoint: str,
-    late_filing: str = LATE_FILING, max_files_per_trigger: int | None = None, file_pattern: str | None = None,
+    late_filing: str | None = None, max_files_per_trigger: int | None = None, file_pattern: str | None = None,
 ) -> DataFrame:
     """Arrivals per decoded port and arrival day from a stream ordered by filing.
 
-    The watermark on the arrival day keeps each day's count open for
-    ``late_filing`` after the latest arrival seen, so records filed months late
-    still count, while older days leave the state.  Updated counts replace
-    their rows in a table partitioned by arrival day.
+    Every row with an arrival day counts, including records filed months
+    later: the running count of a (port, day) stays open, so the result after
+    the whole stream equals the batch count.  State holds one row per port and
+    day (a few hundred thousand per year of arrivals).  Passing
+    ``late_filing`` (for example ``LATE_FILING``) adds a watermark on the
+    arrival day: days older than the latest arrival minus that delay are
+    closed and leave the state, and rows for them are no longer counted —
+    right only when every record arrives within the delay, which records
+    without a filing day cannot promise.  Updated counts replace their rows in
+    a table partitioned by arrival day.
     """
     records = read_arrival_stream(spark, source, max_files_per_trigger, file_pattern)
     decoded = decode_codes(records.select("i94port", "arrdate"), codebook, {"i94port": code_keys()["i94port"]})
@@ -217,9 +223,10 @@ def stream_daily_port_counts(
         normalize_text("i94port").alias("port"), sas_date("arrdate").alias("arrival_date")
     ).where(F.col("arrival_date").isNotNull())
     events = events.withColumn("_event_time", F.col("arrival_date").cast("timestamp"))
+    if late_filing:
+        events = events.withWatermark("_event_time", late_filing)
     counts = (
-        events.withWatermark("_event_time", late_filing)
-        .groupBy("port", "_event_time")
+        events.groupBy("port", "_event_time")
         .agg(F.count(F.lit(1)).alias("arrivals"))
         .select("port", F.col("_event_time").cast("date").alias("arrival_date"), "arrivals")
     )
