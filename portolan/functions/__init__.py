@@ -17,7 +17,7 @@ from portolan.functions.numbers import (
     text_to_int,
     to_int,
 )
-from portolan.functions.text import clean_name, normalize_text, strip_quotes
+from portolan.functions.text import clean_name, map_lookup, normalize_text, strip_quotes
 
 __all__ = [
     "DECIMAL_PATTERN",
@@ -28,6 +28,7 @@ __all__ = [
     "decimal_text",
     "is_filled",
     "iso_date",
+    "map_lookup",
     "normalize_text",
     "ratio",
     "sas_date",

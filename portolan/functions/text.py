@@ -30,3 +30,16 @@ def clean_name(col: Column | str) -> Column:
     Trimming happens before the quotes go, so padding inside quotes survives.
     """
     return strip_quotes(normalize_text(col))
+
+
+def map_lookup(col: Column | str, mapping: dict[str, str]) -> Column:
+    """Look a column up in a small literal dictionary; a miss (or NULL) gives NULL.
+
+    For tiny, fixed dictionaries only; code books and alias lists that can grow
+    are joined as tables instead (see ``operators.cleaning``).
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    if not mapping:
+        return F.lit(None).cast("string")
+    pairs = [F.lit(x) for kv in mapping.items() for x in kv]
+    return F.try_element_at(F.create_map(*pairs), c)
