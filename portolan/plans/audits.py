@@ -18,9 +18,9 @@ from portolan.plans.warehouse import (
     Warehouse,
     arrival_fact_columns,
     clean_residence,
+    stage_arrivals,
     warehouse_root,
 )
-from portolan.session import materialize
 from portolan.sources.catalog import (
     ARRIVAL_RECORDS,
     CAPITAL_YEARS,
@@ -29,6 +29,7 @@ from portolan.sources.catalog import (
     LAND_MEASURES,
     NUMERIC_CODED_COLUMNS,
     PRESS_YEARS,
+    ROW_ID,
     RawInputs,
     year_column,
 )
@@ -187,25 +188,31 @@ def codebook_coverage(records: DataFrame, codes: DataFrame) -> DataFrame:
     return counts.join(book, lookup_key(F.col("code_set"), F.col("code")) == F.col("_book_key"), "left_anti")
 
 
+def staged_with_row_ids(raw: RawInputs, codebook: DataFrame) -> DataFrame:
+    """Staged arrivals that keep the raw row identity ``_row``."""
+    return stage_arrivals(raw.arrival_records_with_row_ids(), codebook, extra=(ROW_ID,))
+
+
 def quarantine_rejected_arrivals(
     staged: DataFrame, dimension: DataFrame, aliases: DataFrame, year: int = FACT_YEAR
 ) -> DataFrame:
     """Every staged row the arrivals fact leaves out, with the first reason.
 
-    Each raw row gets a unique row id, checkpointed once so that both uses
-    below see the same ids; the kept row of each admission id is chosen as in
-    the fact (with the row id as the last tie-break) and rows are matched back
-    by row id, a key with no skew.  Reasons: ``country`` (residence not in the
-    dimension), ``year`` (not the fact year), ``duplicate``.
+    ``staged`` carries the raw row identity ``_row`` (``staged_with_row_ids``),
+    which is the same on every evaluation.  The kept row of each admission id
+    is chosen as in the fact (row identity as the last tie-break) and rows are
+    matched back on the identity, a key with no skew.  Reasons: ``country``
+    (residence not in the dimension), ``year`` (not the fact year),
+    ``duplicate``.
     """
-    rows = clean_residence(staged.withColumn("_row", F.monotonically_increasing_id()), aliases)
+    rows = clean_residence(staged, aliases)
     names = dimension.select(F.col("country_name").alias("_residence"), F.col("country_id").alias("_id"))
-    rows = materialize(rows.join(names, "_residence", "left"))
+    rows = rows.join(names, "_residence", "left")
     eligible = rows.where(F.col("_id").isNotNull() & (F.col("i94yr") == year))
-    facts = eligible.select("_row", *arrival_fact_columns("_id"))
-    w_order = ascending_nulls_last(FACT_ORDER_COLUMNS) + [F.col("_row").asc()]
-    kept = first_per_key(facts, ["immigration_id"], w_order).select("_row")
-    rejected = rows.join(kept, "_row", "left_anti")
+    facts = eligible.select(ROW_ID, *arrival_fact_columns("_id"))
+    order = ascending_nulls_last(FACT_ORDER_COLUMNS) + [F.col(ROW_ID).asc()]
+    kept = first_per_key(facts, ["immigration_id"], order).select(ROW_ID)
+    rejected = rows.join(kept, ROW_ID, "left_anti")
     reason = (
         F.when(F.col("_id").isNull(), F.lit("country"))
         .when(~F.col("i94yr").eqNullSafe(F.lit(year)), F.lit("year"))
@@ -296,7 +303,8 @@ def quarantine_rejected_arrivals_from_raw(spark: SparkSession, raw_root: str) ->
     """Write the quarantine table beside the warehouse facts and return it."""
     wh = Warehouse.from_raw(spark, raw_root)
     path = f"{warehouse_root(spark, raw_root)}/quarantine/arrivals"
-    quarantine_rejected_arrivals(wh.staged, wh.dimension, wh.aliases).write.mode("overwrite").parquet(path)
+    staged = staged_with_row_ids(wh.raw, wh.codebook)
+    quarantine_rejected_arrivals(staged, wh.dimension, wh.aliases).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portolan.sources.tables import TableSpec, conform, read_table, spec, write_table
 
@@ -151,6 +152,9 @@ def table_folder(root: str, table: TableSpec) -> str:
     return f"{root.rstrip('/')}/" + table.name.replace(".", "/")
 
 
+ROW_ID = "_row"
+"""Column identifying a raw row by its file and position in the file."""
+
 SMALL_INPUT_BYTES = 1 << 30
 """Inputs below this size are spread over all cores right after the scan."""
 
@@ -209,12 +213,25 @@ class RawInputs:
         """Fingerprint of every raw table file; equal fingerprints mean unchanged inputs."""
         return tuple(path_fingerprint(self.spark, self.path(name)) for name in RAW_TABLES)
 
-    def read(self, name: str) -> DataFrame:
-        """A raw table as stored, every column kept (small inputs spread over all cores)."""
+    def read(self, name: str, row_ids: bool = False) -> DataFrame:
+        """A raw table as stored, every column kept (small inputs spread over all cores).
+
+        With ``row_ids`` a ``_row`` column (file path and row position) identifies
+        each raw row; it is the same on every evaluation, with no copy of the data.
+        """
         path = self.path(name)
         df = self.spark.read.parquet(path)
+        if row_ids:
+            df = df.withColumn(
+                ROW_ID,
+                F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index")),
+            )
         return spread_small(df, stored_bytes(self.spark, path), self.small_bytes)
 
+    def arrival_records_with_row_ids(self) -> DataFrame:
+        """Declared arrival columns plus the raw row identity ``_row``."""
+        return conform(self.read("arrival_records", row_ids=True), RAW_TABLES["arrival_records"], keep=[ROW_ID])
+
     def declared(self, name: str) -> DataFrame:
         """A raw table reduced to its declared columns."""
         return conform(self.read(name), RAW_TABLES[name])

@@ -78,8 +78,9 @@ def convert(col: Column, source: T.DataType, target: T.DataType) -> Column:
     return col.try_cast(target)
 
 
-def conform(df: DataFrame, table: TableSpec) -> DataFrame:
-    """Project ``df`` onto the declared columns, converting each by name."""
+def conform(df: DataFrame, table: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Project ``df`` onto the declared columns, converting each by name
+    (columns in ``keep`` follow unchanged)."""
     present = {f.name: f.dataType for f in df.schema.fields}
     missing = [c for c in table.columns if c not in present]
     if missing:
@@ -88,7 +89,8 @@ def conform(df: DataFrame, table: TableSpec) -> DataFrame:
         *[
             convert(F.col(f"`{f.name}`"), present[f.name], f.dataType).alias(f.name)
             for f in table.schema.fields
-        ]
+        ],
+        *keep,
     )
 
 

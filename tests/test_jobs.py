@@ -27,7 +27,8 @@ def test_arrival_fact_rules(spark, scratch_dir):
     assert fact[9].origin_country == "UNKNOWN" and fact[10].origin_country == "UNKNOWN"
     assert fact[10].arrival_date is None and fact[10].departure_date is None
     assert fact[11].origin_country == "VELDA" and fact[11].visa_type == "STUDENT"
-    quarantined = sorted(map(tuple, audits.quarantine_rejected_arrivals(wh.staged, wh.dimension, wh.aliases).collect()))
+    staged = audits.staged_with_row_ids(wh.raw, wh.codebook)
+    quarantined = sorted(map(tuple, audits.quarantine_rejected_arrivals(staged, wh.dimension, wh.aliases).collect()))
     assert quarantined == [(7, 2015, "year"), (7, 2016, "duplicate")]
     assert wh.arrivals.count() + len(quarantined) == len(rows)
 
