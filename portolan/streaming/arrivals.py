@@ -31,7 +31,8 @@ from portolan.operators.cleaning import decode_codes, prepare_codebook
 from portolan.operators.dimensions import lookup_key
 from portolan.session import materialize
 from portolan.sources.catalog import ARRIVAL_RECORDS, ARRIVALS_FACT, RawInputs
-from portolan.sources.tables import TableSpec, conform, spec
+from portolan.plans.incremental import partition_filter
+from portolan.sources.tables import TableSpec, conform, read_table, spec
 
 LATE_FILING = "200 days"
 """How long after an arrival its record may still be filed."""
@@ -69,11 +70,10 @@ def _replace_partitions(
     if first:
         content = rows
     else:
-        stored = spark.read.parquet(store)
-        stored = conform(stored, table)
-        touched = rows.select(partition_col).distinct()
-        kept = stored.join(touched, [stored[partition_col].eqNullSafe(touched[partition_col])], "left_semi")
-        kept = kept.join(rows.select(*keys), list(keys), "left_anti")
+        rows = materialize(rows)
+        touched = [r[0] for r in rows.select(partition_col).distinct().collect()]  # bounded: buckets or days
+        stored = read_table(spark, store, table).where(partition_filter(partition_col, touched))
+        kept = stored.join(rows.select(*keys), list(keys), "left_anti")
         content = materialize(kept.unionByName(rows))
     (
         content.write.mode("overwrite")
