@@ -24,7 +24,7 @@ def statement(name: str) -> str:
     return _read(SHARED_PRELUDE).rstrip().rstrip(";") + "\n" + body
 
 
-def oracle_queries() -> dict[str, str]:
+def statements() -> dict[str, str]:
     """Every query that has a stored statement, by name."""
     out = {}
     for entry in sorted(resources.files("portolan.plans").iterdir(), key=lambda p: p.name):

@@ -3,9 +3,9 @@
 import pytest
 
 import compare
-from portolan.plans.oracle import oracle_queries
+from portolan.plans.duckdb_sql import statements
 
-STATEMENTS = oracle_queries()
+STATEMENTS = statements()
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

@@ -1,8 +1,6 @@
 """Table-building jobs and analyses on small built raw folders with odd rows."""
 
-from pyspark.sql import functions as F
-
-from portolan.plans import arrivals, audits, cities, climate, warehouse
+from portolan.plans import arrivals, audits, cities, climate
 from portolan.plans.warehouse import Warehouse, build_warehouse
 from rawdata import ALIASES, CODES, arrival, write_raw
 

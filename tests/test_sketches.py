@@ -1,7 +1,5 @@
 """Approximate summaries stay within their stated error of the exact answers."""
 
-from pyspark.sql import functions as F
-
 import compare
 from portolan.functions import days_between
 from portolan.plans import arrivals, sketches
