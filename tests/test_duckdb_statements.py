@@ -16,3 +16,24 @@ def test_query_matches_statement(spark, name, scale):
     cols, expected = compare.duckdb_rows(STATEMENTS[name], raw)
     assert df.columns == cols
     assert compare.differences([tuple(r) for r in df.collect()], expected) == []
+
+
+@pytest.mark.parametrize("name", ["visa_mix_with_ranks", "top_student_origins", "top_business_origins"])
+def test_visa_mix_with_small_support_bound(spark, name):
+    """The visa-mix family at a bound small enough to keep origins at the smallest scale."""
+    from portolan.plans import arrivals
+    from portolan.plans.warehouse import Warehouse
+
+    raw = compare.data_dir("sf0.001")
+    wh = Warehouse.from_raw(spark, raw)
+    mix = arrivals.visa_mix_with_ranks(
+        wh.named_arrivals(), wh.human_capital, wh.press_freedom, wh.gdp, wh.dimension, min_total=20
+    )
+    df = {"visa_mix_with_ranks": mix, "top_student_origins": arrivals.top_student_origins(mix),
+          "top_business_origins": arrivals.top_business_origins(mix)}[name]
+    sql = STATEMENTS[name].replace("m.total_count > 10000", "m.total_count > 20")
+    cols, expected = compare.duckdb_rows(sql, raw)
+    rows = [tuple(r) for r in df.collect()]
+    assert rows, "the bound should keep some origins"
+    assert df.columns == cols
+    assert compare.differences(rows, expected) == []
