@@ -1,8 +1,7 @@
-"""Word shingles of a text as sets of 64-bit hashes, and Min-max sketches of such sets.
+"""Word shingles of a text as sets of 64-bit hashes, and min-max sketches of such sets.
 
-Everything here works on one text at a time with numpy, so a task holds one text's
-arrays, never a batch's.  Hashes depend on the text alone: the same words give the
-same numbers on every executor and in every run.
+Hashes depend on the text alone: the same words give the same numbers on every
+executor and in every run.
 """
 
 from __future__ import annotations
@@ -10,18 +9,10 @@ from __future__ import annotations
 import functools
 
 import numpy as np
+import xxhash
 
 SHINGLE_WORDS = 5
-"""Words in a shingle."""
-
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-
-_LOWER = np.arange(256)
-_LOWER[65:91] += 32
-
-BASE = np.uint64(0x9E3779B97F4A7C15)
-BLOCK = 1 << 20
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -31,90 +22,38 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix((_LOWER.astype(np.uint64) + np.uint64(1)) * BASE)
-
-
-@functools.cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
-    inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
-    return tuple(
-        np.concatenate(([np.uint64(1)], np.cumprod(np.full(size - 1, b, dtype=np.uint64), dtype=np.uint64)))
-        for b in (BASE, inverse)
-    )
-
-
-def _hash_block(data: np.ndarray) -> np.ndarray:
-    """A hash per word of ``data``, from differences of one running polynomial sum."""
-    word = ~_SPACE[data]
-    edges = np.flatnonzero(np.diff(word, prepend=False, append=False))
-    starts, ends = edges[::2], edges[1::2]
-    power, inverse = _powers(1 << max(12, int(len(data) - 1).bit_length()))
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * power[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts])
-
-
-def word_hashes(text: bytes) -> np.ndarray:
-    """One hash per word, in order; A-Z and a-z hash alike.
-
-    Words are runs of bytes other than space and 0x09-0x0D.  Long texts are hashed
-    block by block, cut between words, to bound memory.
-    """
-    data = np.frombuffer(text, dtype=np.uint8)
-    if len(data) == 0:
-        return np.empty(0, dtype=np.uint64)
-    blocks, start = [], 0
-    while start < len(data):
-        end = min(start + BLOCK, len(data))
-        while end < len(data) and not _SPACE[data[end]]:
-            rest = np.flatnonzero(_SPACE[data[end : end + BLOCK]])
-            end = end + int(rest[0]) if len(rest) else min(end + BLOCK, len(data))
-        blocks.append(_hash_block(data[start:end]))
-        start = end
-    return np.concatenate(blocks)
-
-
-def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
+def window_hashes(words: list[bytes], length: int) -> np.ndarray:
     """A hash per window of ``length`` consecutive words."""
-    n = len(words) - length + 1
-    if n <= 0:
+    count = len(words) - length + 1
+    if count <= 0:
         return np.empty(0, dtype=np.uint64)
-    out = np.full(n, np.uint64(length), dtype=np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+    out = np.full(count, np.uint64(length))
     for i in range(length):
-        out = out * BASE + words[i : i + n]
-    return mix(out)
+        out = mix(out * MULTIPLIER + hashes[i : i + count])
+    return out
 
 
-def shingle_set(text: bytes | None, length: int = SHINGLE_WORDS) -> np.ndarray:
-    """The sorted distinct shingles of a text.
+def shingle_set(text: str | None, length: int = SHINGLE_WORDS) -> np.ndarray:
+    """The sorted distinct shingles of a text; A-Z and a-z count as equal.
 
-    A text with fewer words than a shingle gives its whole word sequence as one;
-    a text without words, or no text, gives the empty set.
+    Words are runs of characters other than space and 0x09-0x0D.  A text with fewer
+    words than a shingle gives its whole word sequence as one shingle; a text without
+    words, or no text, gives the empty set.
     """
-    words = word_hashes(text or b"")
+    words = (text or "").encode().lower().split()
     return np.unique(window_hashes(words, min(length, max(len(words), 1))))
 
 
-def overlap(a: np.ndarray, b: np.ndarray) -> int:
-    """Common members of two sorted sets."""
-    if len(a) > len(b):
-        a, b = b, a
-    if len(a) == 0:
-        return 0
-    at = np.searchsorted(b, a)
-    return int(np.count_nonzero(b[np.minimum(at, len(b) - 1)] == a))
-
-
 @functools.cache
 def _permutations(count: int) -> tuple[np.ndarray, np.ndarray]:
-    seeds = mix(np.arange(1, 2 * count + 1, dtype=np.uint64) * BASE)
+    seeds = mix(np.arange(1, 2 * count + 1, dtype=np.uint64) * MULTIPLIER)
     low = (seeds & np.uint64(0xFFFFFFFF)).astype(np.uint32)
     return (low[:count] | np.uint32(1))[:, None], low[count:, None]
 
 
-def min_max_sketch(shingles: np.ndarray, permutations: int) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest and the largest value of a non-empty set under each permutation.
+def min_max_sketch(shingles: np.ndarray, permutations: int) -> np.ndarray:
+    """The smallest, then the largest value of a non-empty set under each permutation.
 
     Both ends of one permutation are kept, so a signature of 2k values takes k hash
     evaluations a member.  Two sets agree in a value with a chance equal to their
@@ -128,4 +67,4 @@ def min_max_sketch(shingles: np.ndarray, permutations: int) -> tuple[np.ndarray,
         values = (members[i : i + 2048] ^ b) * a
         np.minimum(low, values.min(axis=1), out=low)
         np.maximum(high, values.max(axis=1), out=high)
-    return low, high
+    return np.concatenate([low, high])
