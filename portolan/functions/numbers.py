@@ -30,6 +30,11 @@ def decimal_text(col: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t)
 
 
+def whole_part(col: Column | str) -> Column:
+    """The digits before the decimal point, with their sign, as text of any length ('-33.8' -> '-033')."""
+    return F.regexp_replace(decimal_text(col), r"^([+-]?)([0-9]*).*$", "$10$2")
+
+
 def text_to_int(col: Column | str) -> Column:
     """Integer from text, truncating toward zero ('33.8' -> 33, '-33.8' -> -33).
 

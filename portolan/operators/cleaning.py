@@ -103,15 +103,3 @@ def apply_aliases(df: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
         .withColumn(column, F.coalesce(F.col("_canonical"), F.col(column)))
         .drop("_variant", "_canonical")
     )
-
-
-def fill_nulls(df: DataFrame, value: object, columns: Sequence[str]) -> DataFrame:
-    """Replace NULL with a constant in the chosen columns."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(value)) for c in columns})
-
-
-def replace_values(df: DataFrame, column: str, values: Sequence[object], replacement: object) -> DataFrame:
-    """Rewrite values that are in ``values``; leave every other value as it is."""
-    return df.withColumn(
-        column, F.when(F.col(column).isin(list(values)), F.lit(replacement)).otherwise(F.col(column))
-    )

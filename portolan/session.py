@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +32,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder below the shared folder for one job's output."""
-    return f"{shared_dir(spark)}/portolan-{label}-{uuid.uuid4().hex}"
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by checkpointing into the shared folder (survives executor loss)."""
     shared_dir(df.sparkSession)

@@ -138,14 +138,6 @@ CITY_FACT = spec(
     ],
 )
 
-STORED_TABLES: dict[str, TableSpec] = {
-    t.name: t
-    for t in (
-        STAGED_ARRIVALS, COUNTRY_DIMENSION, ARRIVALS_FACT, GDP_FACT, HUMAN_CAPITAL_FACT, PRESS_FREEDOM_FACT,
-        GLOBAL_TEMPERATURE_FACT, COUNTRY_TEMPERATURE_FACT, CITY_FACT,
-    )
-}
-
 
 def table_folder(root: str, table: TableSpec) -> str:
     """Folder of a stored table under a warehouse root (``fact.arrivals`` -> ``root/fact/arrivals``)."""
@@ -155,9 +147,6 @@ def table_folder(root: str, table: TableSpec) -> str:
 ROW_ID = "_row"
 """Column identifying a raw row by its file and position in the file."""
 
-SMALL_INPUT_BYTES = 1 << 30
-"""Inputs below this size are spread over all cores right after the scan."""
-
 
 def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -165,10 +154,10 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size in bytes of the files under ``path``."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files rather than a single file."""
     fs, hadoop_path = _file_system(spark, path)
-    return int(fs.getContentSummary(hadoop_path).getLength())
+    return fs.getFileStatus(hadoop_path).isDirectory()
 
 
 def path_fingerprint(spark: SparkSession, path: str) -> tuple:
@@ -181,19 +170,6 @@ def path_fingerprint(spark: SparkSession, path: str) -> tuple:
     return (path, int(summary.getLength()), int(summary.getFileCount()), int(status.getModificationTime()))
 
 
-def spread_small(df: DataFrame, size_bytes: int, small_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
-    """Round-robin a small input over the cluster's cores.
-
-    A small file often holds a single row group, which Spark reads in one task;
-    everything up to the first shuffle would then run on one core.  Large
-    inputs already arrive as one split per block and are left alone, so the
-    extra exchange never costs more than ``small_bytes`` of shuffle.
-    """
-    if size_bytes < small_bytes:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
-
-
 class RawInputs:
     """The raw exports under one folder, one Parquet table per input.
 
@@ -201,10 +177,9 @@ class RawInputs:
     columns (an absent declared column raises).  Nothing is read until used.
     """
 
-    def __init__(self, spark: SparkSession, root: str, small_bytes: int = SMALL_INPUT_BYTES):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.small_bytes = small_bytes
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -214,19 +189,18 @@ class RawInputs:
         return tuple(path_fingerprint(self.spark, self.path(name)) for name in RAW_TABLES)
 
     def read(self, name: str, row_ids: bool = False) -> DataFrame:
-        """A raw table as stored, every column kept (small inputs spread over all cores).
+        """A raw table as stored, every column kept.
 
         With ``row_ids`` a ``_row`` column (file path and row position) identifies
         each raw row; it is the same on every evaluation, with no copy of the data.
         """
-        path = self.path(name)
-        df = self.spark.read.parquet(path)
+        df = self.spark.read.parquet(self.path(name))
         if row_ids:
             df = df.withColumn(
                 ROW_ID,
                 F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index")),
             )
-        return spread_small(df, stored_bytes(self.spark, path), self.small_bytes)
+        return df
 
     def arrival_records_with_row_ids(self) -> DataFrame:
         """Declared arrival columns plus the raw row identity ``_row``."""

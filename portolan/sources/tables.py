@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portolan.functions.dates import iso_date
-from portolan.functions.numbers import text_to_float, text_to_int
+from portolan.functions.numbers import decimal_text, whole_part
 
 
 class SchemaError(ValueError):
@@ -70,9 +70,9 @@ def convert(col: Column, source: T.DataType, target: T.DataType) -> Column:
         return col
     if isinstance(source, T.StringType):
         if isinstance(target, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-            return text_to_int(col).try_cast(target)
+            return whole_part(col).try_cast(target)
         if isinstance(target, (T.FloatType, T.DoubleType)):
-            return text_to_float(col).try_cast(target)
+            return decimal_text(col).try_cast(target)
         if isinstance(target, T.DateType):
             return iso_date(col)
     return col.try_cast(target)

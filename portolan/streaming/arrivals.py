@@ -30,7 +30,7 @@ from portolan.plans.warehouse import (
 from portolan.operators.cleaning import decode_codes, prepare_codebook
 from portolan.operators.dimensions import lookup_key
 from portolan.session import materialize
-from portolan.sources.catalog import ARRIVAL_RECORDS, ARRIVALS_FACT, RawInputs
+from portolan.sources.catalog import ARRIVAL_RECORDS, ARRIVALS_FACT, RawInputs, is_folder
 from portolan.plans.incremental import partition_filter
 from portolan.sources.tables import TableSpec, conform, read_table, spec
 
@@ -240,8 +240,14 @@ def stream_daily_port_counts(
 # ----------------------------------------------------------- from raw folders
 
 
-RAW_ARRIVALS_FILE = "arrival_records.parquet"
-"""File name of the raw arrivals inside a raw folder."""
+def _raw_arrivals(raw: RawInputs) -> tuple[str, str | None]:
+    """Folder and file pattern that stream the whole raw arrivals table.
+
+    A folder of part files is streamed as it is.  Spark streams no single file, so for
+    one its parent folder is read with the file's name as the pattern.
+    """
+    path = raw.path("arrival_records")
+    return (path, None) if is_folder(raw.spark, path) else tuple(path.rsplit("/", 1))
 
 
 def _stream_paths(spark: SparkSession, raw_root: str, name: str) -> tuple[str, str]:
@@ -251,24 +257,27 @@ def _stream_paths(spark: SparkSession, raw_root: str, name: str) -> tuple[str, s
 
 def stream_arrival_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     wh = Warehouse.from_raw(spark, raw_root)
+    source, pattern = _raw_arrivals(wh.raw)
     store, checkpoint = _stream_paths(spark, raw_root, "arrival_facts")
     return stream_arrival_facts(
-        spark, wh.raw.root, wh.codebook, wh.dimension, wh.aliases, store, checkpoint,
-        file_pattern=RAW_ARRIVALS_FILE,
+        spark, source, wh.codebook, wh.dimension, wh.aliases, store, checkpoint,
+        file_pattern=pattern,
     )
 
 
 def stream_origin_counts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     raw = RawInputs(spark, raw_root)
+    source, pattern = _raw_arrivals(raw)
     store, checkpoint = _stream_paths(spark, raw_root, "origin_counts")
     return stream_origin_counts(
-        spark, raw.root, prepare_codebook(raw.arrival_codes), store, checkpoint, file_pattern=RAW_ARRIVALS_FILE
+        spark, source, prepare_codebook(raw.arrival_codes), store, checkpoint, file_pattern=pattern
     )
 
 
 def stream_daily_port_counts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     raw = RawInputs(spark, raw_root)
+    source, pattern = _raw_arrivals(raw)
     store, checkpoint = _stream_paths(spark, raw_root, "daily_port_counts")
     return stream_daily_port_counts(
-        spark, raw.root, prepare_codebook(raw.arrival_codes), store, checkpoint, file_pattern=RAW_ARRIVALS_FILE
+        spark, source, prepare_codebook(raw.arrival_codes), store, checkpoint, file_pattern=pattern
     )

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from portolan.functions import map_lookup
-from portolan.sources.tables import SchemaError, read_table, spec, validate_partitioning, write_table
+from portolan.sources.tables import SchemaError, conform, read_table, spec, validate_partitioning, write_table
 
 PANEL = spec("panel", [("Country Name", "string"), ("2016", "float"), ("2017", "float")])
 CITIES = spec("cities", [("City", "string"), ("Median Age", "int"), ("Count", "int")])
@@ -55,3 +55,10 @@ def test_map_lookup(spark):
     df = spark.createDataFrame([("1",), ("9",), (None,)], "c string")
     out = df.select(map_lookup("c", {"1": "AIR", "2": "SEA"})).collect()
     assert [r[0] for r in out] == ["AIR", None, None]
+
+
+def test_text_converts_at_full_width(spark):
+    table = spec("wide", [("a", "bigint"), ("b", "double"), ("c", "int")])
+    rows = [("3000000000", "0.1", "3000000000"), ("-9007199254740993.9", "1.", "-.5"), ("x", "1e3", "")]
+    found = conform(spark.createDataFrame(rows, "a string, b string, c string"), table).collect()
+    assert [tuple(r) for r in found] == [(3000000000, 0.1, None), (-9007199254740993, 1.0, 0), (None, None, None)]

@@ -70,3 +70,14 @@ def test_stream_daily_port_counts_with_late_filings(spark, scratch_dir):
         .count()
     )
     assert compare.differences([tuple(r) for r in out.collect()], [tuple(r) for r in expected.collect()]) == []
+
+
+def test_streams_read_every_file_of_a_raw_table(spark, scratch_dir):
+    raw = compare.data_dir("sf0.001")
+    for name in os.listdir(raw):
+        if name != "arrival_records.parquet":
+            os.symlink(f"{raw}/{name}", f"{scratch_dir}/{name}")
+    split_raw_arrivals(spark, raw, f"{scratch_dir}/arrival_records.parquet", 3)
+    out = streams.stream_origin_counts_from_raw(spark, scratch_dir)
+    expected = Warehouse.from_raw(spark, raw).staged.groupBy("i94res").count().collect()
+    assert compare.differences([tuple(r) for r in out.collect()], [tuple(r) for r in expected]) == []
