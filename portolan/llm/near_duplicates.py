@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import functools
+import math
+import operator
+
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm.components import connected_components
-from portolan.llm.shingles import min_max_sketch, shingle_set
+from portolan.llm.shingles import min_max_sketch, mix, shingle_set
 from portolan.llm.texts import per_text
 from portolan.session import materialize
 
 PERMUTATIONS = 96
 MISSED = 1e-6
 """Accepted chance that two texts just at the threshold share no band."""
+PACKED = [f"packed{i}" for i in range(2 * PERMUTATIONS * 4 // 64)]
 
 
 def band_rows(percent: int, permutations: int = PERMUTATIONS) -> int:
@@ -31,23 +36,51 @@ def _sketch(percent: int):
     def sketch(text: str) -> tuple:
         shingles = shingle_set(text)
         if len(shingles) == 0:
-            return 0, None, []
+            return 0, None, [], *[0] * len(PACKED)
         signature = min_max_sketch(shingles, PERMUTATIONS)
         # A band takes values from all over the signature, so that it rarely holds both ends of one permutation.
         bands = [
             xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) - (1 << 63)
             for i, band in enumerate(signature[: len(signature) // rows * rows].reshape(rows, -1).T)
         ]
-        return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), bands
+        return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), bands, *pack(signature)
+
+    return per_text(sketch, "n_shingles long, same binary, bands array<long>, " + ", ".join(f"{p} long" for p in PACKED))
+
 
-    return per_text(sketch, "n_shingles long, same binary, bands array<long>")
+def pack(signature: np.ndarray) -> list[int]:
+    """Four well-mixed bits of every signature value: all first bits, then all second bits, and so on."""
+    bits = mix(signature.astype(np.uint64)) >> np.arange(4, dtype=np.uint64)[:, None] & np.uint64(1)
+    return np.packbits(bits.astype(bool)).view(np.int64).tolist()
+
+
+def _plausible(percent: int, left: str, right: str) -> Column:
+    """Whether packed signatures agree as often as those of texts at the threshold do.
+
+    Five standard deviations are allowed for chance, so fewer than one in a million
+    true links is lost.
+    """
+    values = 2 * PERMUTATIONS
+    differ = (1 - percent / 100) * 15 / 16
+    most = values * differ + 5 * math.sqrt(values * differ * (1 - differ))
+    changed = [F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}")) for name in PACKED]
+    words = len(PACKED) // 4
+    unequal = [F.bit_count(functools.reduce(Column.bitwiseOR, changed[i::words])) for i in range(words)]
+    return functools.reduce(operator.add, unequal) <= int(most)
+
+
+def _near_size(percent: int, left: str, right: str) -> Column:
+    """Whether two sets are close enough in size to be alike."""
+    n, m = F.col(f"{left}.n"), F.col(f"{right}.n")
+    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
 
 def _alike(percent: int):
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
+        shingles = functools.lru_cache(maxsize=8)(shingle_set)  # pairs of one text come in a row
         found = []
         for a, b in zip(left, right):
-            a, b = shingle_set(a), shingle_set(b)
+            a, b = shingles(a), shingles(b)
             common = len(np.intersect1d(a, b, assume_unique=True))
             found.append(100 * common >= percent * (len(a) + len(b) - common))
         return pd.Series(found, dtype=bool)
@@ -70,43 +103,54 @@ def near_duplicates(texts: DataFrame, percent: int = 80) -> DataFrame:
     texts and rows without an id are linked with nothing.  Repeated rows come back as
     often as they came in.
 
-    Equal sets are merged first, so a thousand copies count as one text.  Each text is
-    then compared with the smallest text it shares a band with, which joins most large
+    Equal sets are merged first, so a thousand copies count as one text.  In each band
+    all texts are then compared with the one that shares most bands with others.  That
+    is the text a family was copied from, or one close to it, so this joins most large
     families at a linear cost.  What is left are bands that hold several components:
-    there, and only there, texts of different components are compared.
+    there, texts of different components are compared if their signatures are close.
     """
     texts = texts.toDF("id", "text")
     sketched = materialize(texts.select("id", _sketch(percent)("text").alias("s")).select("id", "s.*"))
     sets = sketched.filter("id is not null and n_shingles > 0")
     first = sets.groupBy("same").agg(F.min("id").alias("id"))
-    bands = materialize(
+    distinct = materialize(
         sets.join(first, ["same", "id"], "left_semi")
         .dropDuplicates(["same", "id"])
-        .select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+        .select("id", F.struct(F.col("n_shingles").alias("n"), *PACKED).alias("sketch"), "bands")
     )
-    crowded = bands.groupBy("band").agg(F.min(F.struct("id", "n")).alias("head"), F.count("*").alias("size"))
-    near_size = f"100 * least(n, m) >= {percent} * greatest(n, m)"
+    bands = distinct.select("id", F.explode("bands").alias("band"))
+    sizes = bands.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
+    shared = materialize(bands.join(sizes, "band"))
+    fame = shared.groupBy("id").agg(F.sum("size").alias("fame"))
+    hubs = shared.join(fame, "id").groupBy("band").agg(F.max(F.struct("fame", "id")).alias("hub"))
+    sketches = distinct.select("id", "sketch")
     stars = materialize(
-        bands.join(crowded.filter("size > 1").select("band", "head.id", "head.n").toDF("band", "a", "m"), "band")
-        .filter("a < id")
-        .filter(near_size)
-        .groupBy(F.col("id").alias("b"))
-        .agg(F.min("a").alias("a"))
+        shared.join(hubs.select("band", F.col("hub.id").alias("hub")), "band")
+        .filter("id != hub")
+        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+        .distinct()
+        .join(sketches.toDF("a", "x"), "a")
+        .join(sketches.toDF("b", "y"), "b")
+        .filter(_near_size(percent, "x", "y") & _plausible(percent, "x", "y"))
         .select("a", "b")
     )
     links = materialize(_confirmed(stars, texts, percent))
     components = connected_components(links)
 
-    placed = bands.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
+    placed = (
+        shared.join(components.withColumnRenamed("node", "id"), "id", "left")
+        .select("id", "band", F.coalesce("component", "id").alias("component"))
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_bands = materialize(placed.join(mixed.filter("low < high").select("band"), "band", "left_semi"))
+    open_bands = materialize(
+        placed.join(mixed.filter("low < high").select("band"), "band", "left_semi").join(sketches, "id")
+        .select("band", "id", "component", "sketch")
+    )
     rest = (
-        open_bands.toDF(*[{"id": "a", "n": "m", "component": "other"}.get(c, c) for c in open_bands.columns])
-        .join(open_bands.withColumnRenamed("id", "b"), "band")
-        .filter("a < b and component != other")
-        .filter(near_size)
+        open_bands.toDF("band", "a", "other", "x")
+        .join(open_bands.toDF("band", "b", "component", "y"), "band")
+        .filter(F.expr("a < b and component != other"))
+        .filter(_near_size(percent, "x", "y") & _plausible(percent, "x", "y"))
         .select("a", "b")
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
