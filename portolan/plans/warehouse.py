@@ -9,7 +9,7 @@ every source before any fact that is keyed by it.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,7 @@ from portolan.sources.catalog import (
     PRESS_YEARS,
     STAGED_ARRIVALS,
     RawInputs,
+    has_stored,
     read_stored,
     write_stored,
     year_column,
@@ -591,55 +592,83 @@ def stage_arrivals_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     )
 
 
-def _stored_dimension(spark: SparkSession, raw_root: str) -> tuple[DataFrame, RawInputs, StoredWarehouse]:
-    """Write staging and the dimension (in that order); return the prepared
-    aliases and readers."""
-    raw = RawInputs(spark, raw_root)
-    root = warehouse_root(spark, raw_root)
+def _country_facts(raw: RawInputs, dimension: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each fact that refers to the country dimension."""
     aliases = prepare_aliases(raw.country_aliases)
-    write_stored(stage_arrivals(raw.arrival_records, prepare_codebook(raw.arrival_codes)), root, STAGED_ARRIVALS)
-    stored = StoredWarehouse(spark, root)
+
+    def arrivals() -> DataFrame:
+        staged = stage_arrivals(raw.arrival_records, prepare_codebook(raw.arrival_codes))
+        return load_arrival_facts(staged, dimension, aliases)
+
+    return {
+        ARRIVALS_FACT.name: arrivals,
+        GDP_FACT.name: lambda: load_gdp_facts(raw.gdp_panel, dimension, aliases),
+        HUMAN_CAPITAL_FACT.name: lambda: load_human_capital_facts(raw.capital_panel, dimension, aliases),
+        PRESS_FREEDOM_FACT.name: lambda: load_press_freedom_facts(raw.press_panel, dimension, aliases),
+        COUNTRY_TEMPERATURE_FACT.name: lambda: load_country_temperature_facts(
+            raw.country_temperatures, dimension, aliases
+        ),
+    }
+
+
+COUNTRY_FACTS = (ARRIVALS_FACT, GDP_FACT, HUMAN_CAPITAL_FACT, PRESS_FREEDOM_FACT, COUNTRY_TEMPERATURE_FACT)
+
+
+def refresh_dimension(spark: SparkSession, raw_root: str, root: str) -> DataFrame:
+    """Bring the stored country dimension up to date and return it.
+
+    A dimension that still holds exactly the current names stays as it is.  Otherwise
+    ids move, so every fact stored with the old ids is rebuilt too.  The dimension is
+    written last: a run that stops in between is repeated in full by the next one.
+    """
+    raw = RawInputs(spark, raw_root)
     names = country_name_sources(
         raw.gdp_panel,
         raw.capital_panel,
         raw.press_panel,
         raw.country_temperatures,
-        stored.staged.select(F.col("i94res").alias("label")).distinct(),
-        aliases,
+        residence_labels(raw.arrival_records, prepare_codebook(raw.arrival_codes)),
+        prepare_aliases(raw.country_aliases),
     )
-    write_stored(build_country_dimension(names), root, COUNTRY_DIMENSION)
-    return aliases, raw, stored
+    current = materialize(build_country_dimension(names))
+    if has_stored(spark, root, COUNTRY_DIMENSION, complete=True):
+        stored = read_stored(spark, root, COUNTRY_DIMENSION).select(*current.columns)
+        if stored.exceptAll(current).isEmpty() and current.exceptAll(stored).isEmpty():
+            return stored
+    build = _country_facts(raw, _lookup_dimension(current))
+    for table in COUNTRY_FACTS:
+        if has_stored(spark, root, table):
+            write_stored(build[table.name](), root, table)
+    return _write_and_read(current, root, COUNTRY_DIMENSION)
+
+
+def _load_country_fact(spark: SparkSession, raw_root: str, table: TableSpec) -> DataFrame:
+    """Write one fact with the ids of the stored dimension; return it as stored."""
+    root = warehouse_root(spark, raw_root)
+    dimension = _lookup_dimension(refresh_dimension(spark, raw_root, root))
+    return _write_and_read(_country_facts(RawInputs(spark, raw_root), dimension)[table.name](), root, table)
 
 
 def build_country_dimension_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Write staging and the country dimension; return the dimension as stored."""
-    _, _, stored = _stored_dimension(spark, raw_root)
-    return read_stored(spark, stored.root, COUNTRY_DIMENSION)
+    """Bring the country dimension up to date; return it as stored."""
+    return refresh_dimension(spark, raw_root, warehouse_root(spark, raw_root))
 
 
 def load_arrival_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Write staging, dimension and the arrivals fact; return the fact as stored."""
-    aliases, raw, stored = _stored_dimension(spark, raw_root)
-    fact = load_arrival_facts(stored.staged, stored.dimension, aliases)
-    return _write_and_read(fact, stored.root, ARRIVALS_FACT)
+    """Write the arrivals fact for a raw folder and return it as stored."""
+    return _load_country_fact(spark, raw_root, ARRIVALS_FACT)
 
 
 def load_gdp_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
-    aliases, raw, stored = _stored_dimension(spark, raw_root)
-    fact = load_gdp_facts(raw.gdp_panel, stored.dimension, aliases)
-    return _write_and_read(fact, stored.root, GDP_FACT)
+    return _load_country_fact(spark, raw_root, GDP_FACT)
 
 
 def load_human_capital_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
-    aliases, raw, stored = _stored_dimension(spark, raw_root)
-    fact = load_human_capital_facts(raw.capital_panel, stored.dimension, aliases)
-    return _write_and_read(fact, stored.root, HUMAN_CAPITAL_FACT)
+    return _load_country_fact(spark, raw_root, HUMAN_CAPITAL_FACT)
 
 
 def load_press_freedom_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
-    aliases, raw, stored = _stored_dimension(spark, raw_root)
-    fact = load_press_freedom_facts(raw.press_panel, stored.dimension, aliases)
-    return _write_and_read(fact, stored.root, PRESS_FREEDOM_FACT)
+    return _load_country_fact(spark, raw_root, PRESS_FREEDOM_FACT)
 
 
 def load_global_temperature_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -650,9 +679,7 @@ def load_global_temperature_facts_from_raw(spark: SparkSession, raw_root: str) -
 
 
 def load_country_temperature_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
-    aliases, raw, stored = _stored_dimension(spark, raw_root)
-    fact = load_country_temperature_facts(raw.country_temperatures, stored.dimension, aliases)
-    return _write_and_read(fact, stored.root, COUNTRY_TEMPERATURE_FACT)
+    return _load_country_fact(spark, raw_root, COUNTRY_TEMPERATURE_FACT)
 
 
 def load_city_demographics_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:

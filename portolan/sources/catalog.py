@@ -257,3 +257,10 @@ def write_stored(df: DataFrame, root: str, table: TableSpec) -> str:
     path = table_folder(root, table)
     write_table(df, path, table)
     return path
+
+
+def has_stored(spark: SparkSession, root: str, table: TableSpec, complete: bool = False) -> bool:
+    """Whether a warehouse root holds a table; ``complete`` also asks that its last write ended."""
+    folder = table_folder(root, table)
+    fs, path = _file_system(spark, f"{folder}/_SUCCESS" if complete else folder)
+    return fs.exists(path)

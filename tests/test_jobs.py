@@ -1,7 +1,14 @@
 """Table-building jobs and analyses on small built raw folders with odd rows."""
 
 from portolan.plans import arrivals, audits, cities, climate
-from portolan.plans.warehouse import Warehouse, build_warehouse
+from portolan.plans.warehouse import (
+    StoredWarehouse,
+    Warehouse,
+    build_warehouse,
+    build_warehouse_from_raw,
+    load_gdp_facts_from_raw,
+    warehouse_root,
+)
 from rawdata import ALIASES, CODES, arrival, write_raw
 
 
@@ -99,3 +106,16 @@ def test_build_warehouse_is_repeatable(spark, scratch_dir):
     assert first["fact.global_temperatures"] == 2
     decades = spark.read.parquet(f"{scratch_dir}/wh/fact/global_temperatures").select("decade").collect()
     assert sorted(r.decade or "" for r in decades) == ["", "1750s"]
+
+
+def test_single_load_keeps_countries_of_stored_arrivals(spark, scratch_dir):
+    tables = {"arrival_records": [arrival(1), arrival(2, i94res=102.0)], "arrival_codes": CODES}
+    raw = write_raw(spark, scratch_dir, tables)
+    build_warehouse_from_raw(spark, raw)
+    write_raw(spark, scratch_dir, tables | {"gdp_panel": [dict(country_name="AAA LAND", y2016="5")]})
+    gdp = load_gdp_facts_from_raw(spark, raw)
+    stored = StoredWarehouse(spark, warehouse_root(spark, raw))
+    names = {r.immigration_id: r.origin_country for r in stored.named_arrivals().collect()}
+    assert names == {1: "OSTRAVIA", 2: "GARRINOR"}
+    ids = {r.country_name: r.country_id for r in stored.dimension.collect()}
+    assert {r.country_id for r in gdp.collect()} == {ids["AAA LAND"]}
