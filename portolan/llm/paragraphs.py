@@ -1,39 +1,190 @@
-"""Passages that repeat across documents, found paragraph by paragraph."""
+"""Passages that repeat across documents: near copies of paragraphs, and equal runs of words anywhere."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portolan.llm.near_duplicates import near_duplicates
+from portolan.llm.shingles import MULTIPLIER, mix, window_hashes
+from portolan.llm.texts import per_text
 from portolan.session import materialize
 
 MIN_WORDS = 20
 """Shorter paragraphs (headings, sign-offs) repeat by chance and stay."""
+ANCHOR_WORDS = 25
+RUN_WORDS = 2 * ANCHOR_WORDS
+"""Equal runs of so many words are found wherever they lie."""
+
+
+def _paragraphs(min_words: int):
+    def paragraphs(text: str) -> tuple:
+        found, short = [], []
+        for number, line in enumerate([*text.split("\n"), ""]):
+            words = len(line.encode().split())
+            if 0 < words < min_words:
+                short.append((number, words, line))
+                continue
+            if sum(n for _, n, _ in short) >= min_words:
+                found.append({"line": short[0][0], "last": short[-1][0], "text": "\n".join(t for _, _, t in short)})
+            short = []
+            if words:
+                found.append({"line": number, "last": number, "text": line})
+        return (found,)
+
+    return per_text(paragraphs, "found array<struct<line:int,last:int,text:string>>")
 
 
 def repeated_paragraphs(documents: DataFrame, percent: int = 80, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every paragraph that has a near copy, and whether it is the one that stays.
+    """Every line of a paragraph that has a near copy, and whether it is in the one that stays.
 
-    Paragraphs are lines.  Returns ``doc_id``, ``paragraph`` (its line, from 0),
-    ``first_doc_id`` and ``first_paragraph`` of the copy that stays, and ``removed``.
+    A line of ``min_words`` or more is a paragraph; shorter neighbours without a blank line
+    between them form one together.  Returns ``doc_id``, ``paragraph`` (the line, from 0),
+    ``first_doc_id`` and ``first_paragraph`` (where the copy that stays begins; for the one
+    that stays, the line itself), and ``removed``.
     Null texts and documents without an id have no paragraphs.  A line of a repeated
     input row is reported once per row.
     """
-    lines = documents.filter("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    long_enough = F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))) >= min_words
-    paragraphs = lines.filter(long_enough).select(F.struct("doc_id", "line").alias("id"), "text")
+    found = documents.filter("doc_id is not null").select("doc_id", _paragraphs(min_words)("text").alias("p"))
+    paragraphs = found.select("doc_id", F.inline("p.found")).select(F.struct("doc_id", "line", "last").alias("id"), "text")
     grouped = materialize(near_duplicates(paragraphs, percent).select("id", "component"))
     shared = grouped.filter("id != component").select("component").distinct()
-    return grouped.join(shared, "component", "left_semi").select(
+    lines = grouped.join(shared, "component", "left_semi").withColumn("line", F.explode(F.sequence("id.line", "id.last")))
+    removed = F.col("id") != F.col("component")
+    return lines.select(
         "id.doc_id",
-        F.col("id.line").alias("paragraph"),
+        F.col("line").alias("paragraph"),
         F.col("component.doc_id").alias("first_doc_id"),
-        F.col("component.line").alias("first_paragraph"),
-        (F.col("id") != F.col("component")).alias("removed"),
+        F.when(removed, F.col("component.line")).otherwise(F.col("line")).alias("first_paragraph"),
+        removed.alias("removed"),
     )
 
 
+def _slide(pick: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, width: int) -> np.ndarray:
+    """Every ``width`` neighbours as one value, picked from two overlapping halves at a time."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def _stretches(words: list[bytes], width: int) -> np.ndarray:
+    """A hash for every ``width`` words in a row."""
+    if len(words) < width:
+        return np.empty(0, dtype=np.uint64)
+    return _slide(lambda a, b: mix(a * MULTIPLIER + b), window_hashes(words, 1), width)
+
+
+def _anchors(text: str) -> tuple:
+    """Hashes and places that any run of ``RUN_WORDS`` words has in common with its copies, and where lines start.
+
+    Of all stretches of ``ANCHOR_WORDS`` words inside such a run, the one with the least hash is an anchor.
+    """
+    lines = [line.split() for line in text.encode().lower().split(b"\n")]
+    starts = np.cumsum([0, *map(len, lines)])
+    hashes = _stretches([word for line in lines for word in line], ANCHOR_WORDS)
+    around = RUN_WORDS - ANCHOR_WORDS
+    if len(hashes) <= around:
+        return [], [], starts
+    least = _slide(np.minimum, hashes, around + 1)
+    places = np.flatnonzero(_slide(np.maximum, np.pad(least, around), around + 1) == hashes)
+    return hashes[places].view(np.int64), places, starts
+
+
+def _runs_at(texts: pd.Series, anchors: pd.Series) -> pd.DataFrame:
+    """Hashes and places of all runs of ``RUN_WORDS`` words around the given anchors."""
+    found = []
+    for text, places in zip(texts, anchors):
+        runs = _stretches(text.encode().lower().split(), RUN_WORDS)
+        starts = np.unique(np.asarray(places)[:, None] - np.arange(RUN_WORDS - ANCHOR_WORDS + 1))
+        starts = starts[(starts >= 0) & (starts < len(runs))]
+        found.append((runs[starts].view(np.int64), starts))
+    return pd.DataFrame(found, columns=["run", "place"])
+
+
+def _on_lines(start: pd.Series, end: pd.Series, shift: pd.Series, starts: pd.Series, others: pd.Series) -> pd.Series:
+    """The part of a run on each line, and the line on which its copy has the first of these words."""
+    found = []
+    for a, b, by, own, other in zip(start, end, shift, starts, others):
+        lines = np.arange(np.searchsorted(own, a, "right") - 1, np.searchsorted(own, b, "left"))
+        lines = lines[own[lines] < own[lines + 1]]
+        begins, ends = np.maximum(own[lines], a), np.minimum(own[lines + 1], b)
+        firsts = np.searchsorted(other, begins + by, "right") - 1
+        parts = zip(lines.tolist(), firsts.tolist(), (begins - own[lines]).tolist(), (ends - own[lines]).tolist())
+        found.append([dict(zip(("paragraph", "first_paragraph", "begin", "end"), part)) for part in parts])
+    return pd.Series(found, dtype=object)
+
+
+def repeated_runs(documents: DataFrame) -> DataFrame:
+    """Every run of ``RUN_WORDS`` or more words that occurs more than once, line by line.
+
+    Returns the columns of ``repeated_paragraphs``, and ``begin`` and ``end``, the words of
+    the line that are shared.  ``removed`` is about these words alone.  A-Z and a-z count
+    as equal, and line breaks as spaces.  The first occurrence by document and place stays.
+
+    Only runs around anchors that occur twice are compared in full, each with its first
+    occurrence, so the cost grows with the text and not with the square of its copies.
+    """
+    keyed = documents.filter("doc_id is not null and text is not null").select(
+        F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key"), "text"
+    )
+    schema = "hashes array<long>, places array<int>, starts array<int>"
+    marked = materialize(keyed.select("key", per_text(_anchors, schema)("text").alias("m")).select("key", "m.*"))
+
+    def repeated(rows: DataFrame, by: str) -> DataFrame:
+        at, same = F.struct("key", "place"), Window.partitionBy(by)
+        return rows.select("*", F.min(at).over(same).alias("first"), F.max(at).over(same).alias("last")).filter("first != last")
+
+    anchors = marked.select("key", F.inline(F.arrays_zip("hashes", "places"))).toDF("key", "anchor", "place")
+    wanted = repeated(anchors, "anchor").groupBy("key").agg(F.collect_set("place").alias("anchors"))
+    runs_at = F.pandas_udf(_runs_at, "run array<long>, place array<int>").asNondeterministic()
+    around = keyed.join(wanted, "key").select("key", runs_at("text", "anchors").alias("r"))
+    runs = around.select("key", F.inline(F.arrays_zip("r.run", "r.place"))).toDF("key", "run", "place")
+    copies = repeated(runs, "run").select(
+        "key", "place", F.col("first.key").alias("first_key"), (F.col("first.place") - F.col("place")).alias("shift")
+    )
+    side_by_side = F.col("place") - F.dense_rank().over(Window.partitionBy("key", "first_key", "shift").orderBy("place"))
+    joined = (
+        copies.withColumn("stretch", side_by_side)
+        .groupBy("key", "first_key", "shift", "stretch")
+        .agg(F.min("place").alias("start"), (F.max("place") + RUN_WORDS).alias("end"))
+    )
+    starts = marked.select("key", "starts").dropDuplicates(["key"])
+    on_lines = F.pandas_udf(_on_lines, "array<struct<paragraph:int,first_paragraph:int,begin:int,end:int>>")
+    return (
+        joined.join(starts, "key")
+        .join(starts.toDF("first_key", "others"), "first_key")
+        .withColumn("lines", on_lines.asNondeterministic()("start", "end", "shift", "starts", "others"))
+        .select("key", "first_key", "shift", F.inline("lines"))
+        .select(
+            "key.doc_id",
+            "paragraph",
+            F.col("first_key.doc_id").alias("first_doc_id"),
+            "first_paragraph",
+            F.expr("key != first_key or shift != 0").alias("removed"),
+            "begin",
+            "end",
+        )
+    )
+
+
+def all_repeats(documents: DataFrame) -> DataFrame:
+    """Near copies of whole paragraphs, and equal runs in lines that don't go as a whole.
+
+    ``begin`` and ``end`` are null where all of the line is meant.
+    """
+    near = materialize(repeated_paragraphs(documents))
+    whole = near.groupBy("doc_id", "paragraph").agg(F.max("removed").alias("gone"))
+    runs = repeated_runs(documents).join(whole, ["doc_id", "paragraph"], "left").filter("gone is null or (removed and not gone)")
+    return near.unionByName(runs.drop("gone"), allowMissingColumns=True)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """The repeated paragraphs of all documents."""
-    return repeated_paragraphs(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    """The repeated passages of all documents."""
+    return all_repeats(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))

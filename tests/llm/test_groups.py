@@ -2,13 +2,15 @@
 
 import hashlib
 import re
+from collections import defaultdict
+from random import Random
 
 from portolan.llm.chats import chat_digests, fold_events, formatted_text, read_turns, render_chats
 from portolan.llm.decontamination import mark_contamination
 from portolan.llm.fixity import audit_replicas
 from portolan.llm.main_text import extract_main_text
 from portolan.llm.near_duplicates import near_duplicates
-from portolan.llm.paragraphs import repeated_paragraphs
+from portolan.llm.paragraphs import all_repeats, repeated_paragraphs, repeated_runs
 from portolan.llm.shards import assign_shards
 
 DOCS = "doc_id long, text string"
@@ -119,8 +121,42 @@ def test_repeated_paragraphs_name_the_copy_that_stays(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 1, 1, False), (2, 0, 1, 1, True)]
 
 
+def test_shared_runs_are_found_inside_long_and_over_short_lines(spark):
+    words = [f"s{i}" for i in range(60)]
+    own = [" ".join(f"{c}{i}" for i in range(100)) for c in "abcd"]
+    wrapped = "\n".join(" ".join(words[i : i + 12]) for i in range(0, 60, 12))
+    rows = [(1, f"{own[0]} {' '.join(words)} {own[1]}"), (2, f"{own[2]}\n\n{wrapped}\n\n{own[3]}"), (3, " ".join(words[:30] + own[0].split()[:19]))]
+    found = sorted(map(tuple, all_repeats(spark.createDataFrame(rows, DOCS)).collect()))
+    assert found == [(1, 0, 1, 0, False, 100, 160)] + [(2, 2 + i, 1, 0, True, 0, 12) for i in range(5)]
+
+
+def test_repeated_runs_equal_brute_force(spark, texts):
+    random = Random(5)
+    stock = [[f"w{random.randrange(10**6)}" for _ in range(200)] for _ in range(4)]
+    rows = [row for row in texts if row[0] != 7]
+    for i in range(40):
+        parts = [random.choice(stock)[(a := random.randrange(150)) : a + random.randrange(30, 120)] for _ in range(3)]
+        rows.append((100 + i, "".join(w + random.choice("     \n") for part in parts for w in [*part, f"own{i}"])))
+    places = defaultdict(set)
+    for doc, text in rows:
+        lines = [(w, n, k) for n, line in enumerate((text or "").encode().lower().split(b"\n")) for k, w in enumerate(line.split())]
+        for i in range(len(lines) - 49 if doc is not None else 0):
+            places[tuple(w for w, _, _ in lines[i : i + 50])].add((doc, i, tuple((n, k) for _, n, k in lines[i : i + 50])))
+    expected = {(doc, *at) for same in places.values() if len(same) > 1 for doc, _, run in same for at in run}
+    found = repeated_runs(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id, r.paragraph, k) for r in found for k in range(r.begin, r.end)} == expected
+
+
+def test_near_copies_over_short_lines_are_found(spark):
+    words = [f"s{i}" for i in range(120)]
+    edited = [w if i % 40 else "new" for i, w in enumerate(words)]
+    rows = [(n, "\n".join(" ".join(t[i : i + 10]) for i in range(0, 120, 10))) for n, t in ((1, words), (2, edited))]
+    found = repeated_paragraphs(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id, r.paragraph, r.removed) for r in found} == {(n, i, n == 2) for n in (1, 2) for i in range(12)}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     benchmark = spark.createDataFrame([], "item_id long, text string")
-    assert near_duplicates(none).count() == repeated_paragraphs(none).count() == assign_shards(none).count() == 0
+    assert near_duplicates(none).count() == all_repeats(none).count() == repeated_paragraphs(none).count() == assign_shards(none).count() == 0
     assert mark_contamination(none, benchmark).count() == 0
