@@ -14,13 +14,14 @@ from portolan.session import materialize
 
 MAIN = {"article", "main"}
 SIDE_TAGS = set(
-    "nav header footer aside form script style template noscript iframe svg button select textarea dialog menu title".split()
+    "nav header footer aside script style template noscript iframe svg button select textarea dialog menu title".split()
 )
 SIDE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header menu modal nav navbar navigation newsletter notice popup promo related share sidebar social sponsored".split()
 )
-"""Words in a class, id or role that mark a branch as no part of the article."""
+"""Words in a class, id or role that mark a branch as no part of the article, unless it encloses the article."""
+REPLIES = {"comment", "comments"}
 BLOCKS = set(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul".split()
@@ -32,42 +33,61 @@ MIN_PAGES = 5
 LEAST_IMPORTANCE = 0.3
 
 
+class _Branch:
+    """An open element."""
+
+    def __init__(self, tag: str, label: str, side: bool, replies: bool) -> None:
+        self.tag, self.label, self.side, self.replies = tag, label, side, replies
+        self.words = 0
+        self.headed = False
+
+    def aside(self, words: int) -> bool:
+        """Whether this is a side branch of a page with so many words.
+
+        A branch with over half of the words encloses the article, whatever its name.
+        Replies can outgrow the article, so they must also hold the heading or main part.
+        """
+        return self.side and not (2 * self.words > words and (self.headed or not self.replies))
+
+
 class _Blocks(HTMLParser):
-    """Collects (in main part, branch, text) for each block outside of side branches."""
+    """Collects (in main part, branch, pieces of text with the named branches around them) for each block."""
 
     def __init__(self) -> None:
         super().__init__()
-        self.open: list[tuple[str, str, bool]] = []  # tag, tag with class, whether a side branch
-        self.text: list[str] = []
-        self.found: list[tuple[bool, str, str]] = []
+        self.open: list[_Branch] = []
+        self.text: list[tuple[str, list[_Branch]]] = []
+        self.found: list[tuple[bool, str, list[tuple[str, list[_Branch]]]]] = []
+        self.words = 0
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
+        if self.text:
+            main = any(branch.tag in MAIN for branch in self.open)
+            self.found.append((main, "/".join(branch.label for branch in self.open if branch.label), self.text))
         self.text = []
-        if text:
-            main = any(tag in MAIN for tag, _, _ in self.open)
-            self.found.append((main, "/".join(label for _, label, _ in self.open if label), text))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SPACED:
-            self.text.append(" ")
+            self.text.append((" ", []))
         if tag in BLOCKS:
             self.end_block()
-            if self.open and any(t == "p" for t, _, _ in self.open):
+            if any(branch.tag == "p" for branch in self.open):
                 self.close_tag("p")
         if tag in VOID:
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        in_main = any(t in MAIN for t, _, _ in self.open)
-        side = tag in SIDE_TAGS and not (tag == "header" and in_main)
-        if tag not in MAIN and tag not in ("html", "body"):
-            side = side or not SIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        words = set(re.split(r"[^a-z]+", names))
+        in_main = any(branch.tag in MAIN for branch in self.open)
+        if tag == "h1" or tag == "main" or tag == "article" and not in_main:
+            for branch in self.open:
+                branch.headed = True
+        side = tag == "form" or not SIDE_NAMES.isdisjoint(words - {"header"} if in_main else words)
         label = f"{tag}.{names}" if tag in BLOCKS else ""
-        self.open.append((tag, label, side))
+        self.open.append(_Branch(tag, label, side and tag not in MAIN | {"html", "body"}, not REPLIES.isdisjoint(words)))
 
     def close_tag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 return
 
@@ -77,8 +97,17 @@ class _Blocks(HTMLParser):
         self.close_tag(tag)
 
     def handle_data(self, data: str) -> None:
-        if not any(side for _, _, side in self.open):
-            self.text.append(data)
+        in_main = False
+        for branch in self.open:
+            if branch.tag in SIDE_TAGS and not (branch.tag == "header" and in_main):
+                return
+            in_main = in_main or branch.tag in MAIN
+        named = [branch for branch in self.open if branch.side]
+        words = len(data.split())
+        self.words += words
+        for branch in named:
+            branch.words += words
+        self.text.append((data, named))
 
 
 def page_blocks(html: str) -> list[tuple[bool, str, str]]:
@@ -90,8 +119,12 @@ def page_blocks(html: str) -> list[tuple[bool, str, str]]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    main = [block for block in parser.found if block[0]]
-    return main or parser.found
+    found = []
+    for main, branch, pieces in parser.found:
+        kept = (data for data, named in pieces if not any(b.aside(parser.words) for b in named))
+        if text := " ".join("".join(kept).split()):
+            found.append((main, branch, text))
+    return [block for block in found if block[0]] or found
 
 
 def _unmarked(html: str) -> tuple:

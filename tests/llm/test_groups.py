@@ -114,6 +114,21 @@ def test_main_text_leaves_the_frame_of_a_page_out(spark):
     assert texts[10] == "text 0"
 
 
+def main_texts(spark, pages):
+    rows = [(i, f"http://{host}.example/{i}", html) for i, (host, html) in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["main_text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_names_do_not_remove_what_encloses_the_article(spark):
+    inner = "<header class='entry-header'><h1>Head</h1></header><p>one two three four five six</p>"
+    wrapped = "<div class='content has-sidebar'>{}<div class='sidebar'>links</div></div>"
+    plain = "<p>one two three four five six</p>"
+    replies = "<article><p>short text</p><div id='comments'><p>many more words than the text has</p></div></article>"
+    pages = [("a", wrapped.format(f"<article>{inner}</article>")), ("b", wrapped.format(plain)), ("c", replies)]
+    assert main_texts(spark, pages) == ["Head\n\none two three four five six", "one two three four five six", "short text"]
+
+
 def test_repeated_paragraphs_name_the_copy_that_stays(spark):
     passage = " ".join(f"p{i}" for i in range(50))
     rows = [(1, f"intro\n{passage}"), (2, f"{passage} more"), (3, " ".join(f"q{i}" for i in range(50))), (4, None)]
