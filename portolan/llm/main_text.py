@@ -161,12 +161,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     low = materialize(low_branches(hosted.select(F.col("page_host").alias("host"), "html")))
 
     def blocks(html: str) -> tuple:
-        return ([{"branch": "" if main else branch, "text": text} for main, branch, text in page_blocks(html)],)
+        return ([{"main": main, "branch": branch, "text": text} for main, branch, text in page_blocks(html)],)
 
-    found = per_text(blocks, "blocks array<struct<branch:string,text:string>>")("html").alias("found")
+    found = per_text(blocks, "blocks array<struct<main:boolean,branch:string,text:string>>")("html").alias("found")
     joined = hosted.select("*", found).join(low.withColumnRenamed("host", "page_host"), "page_host", "left")
     no_low = F.coalesce("low", F.array().cast("array<string>"))
-    kept = F.filter("found.blocks", lambda b: ~F.array_contains(no_low, b["branch"]))
+    kept = F.filter("found.blocks", lambda b: b["main"] | ~F.array_contains(no_low, b["branch"]))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
     return joined.withColumn("main_text", text).drop("page_host", "found", "low")
 

@@ -129,6 +129,11 @@ def test_names_do_not_remove_what_encloses_the_article(spark):
     assert main_texts(spark, pages) == ["Head\n\none two three four five six", "one two three four five six", "short text"]
 
 
+def test_bare_pages_do_not_remove_marked_articles(spark):
+    pages = [("a", "Not found")] * 6 + [("a", "<article>own text</article>")]
+    assert main_texts(spark, pages)[-1] == "own text"
+
+
 def test_repeated_paragraphs_name_the_copy_that_stays(spark):
     passage = " ".join(f"p{i}" for i in range(50))
     rows = [(1, f"intro\n{passage}"), (2, f"{passage} more"), (3, " ".join(f"q{i}" for i in range(50))), (4, None)]
