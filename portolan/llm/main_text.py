@@ -128,25 +128,33 @@ def page_blocks(html: str) -> list[tuple[bool, str, str]]:
 
 
 def _unmarked(html: str) -> tuple:
-    """Branches and content hashes of the blocks that only the site's habits can judge."""
-    blocks = [(branch, text) for main, branch, text in page_blocks(html) if not main]
-    return ([{"branch": b, "content": xxhash.xxh3_64_intdigest(t) - (1 << 63)} for b, t in blocks],)
+    """A hash of the page, and branches and content hashes of the blocks that only the site's habits can judge."""
+    blocks = {(branch, _hash(text)): None for main, branch, text in page_blocks(html) if not main}
+    return _hash(repr(list(blocks))), [{"branch": branch, "content": content} for branch, content in blocks]
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
 def low_branches(pages: DataFrame) -> DataFrame:
     """Branches per ``host`` whose content hardly varies between pages.
 
-    The pages of a host are merged into one tree of styles.  A branch's importance is
-    the entropy of its content over the pages, from 0 (always the same) to 1 (never).
-    Branches seen on fewer than ``MIN_PAGES`` pages count as important.
+    The pages of a host are merged into one tree of styles; copies of a page count once.
+    A branch's importance is the entropy of its content over the pages, from 0 (always
+    the same) to 1 (never).  Branches seen on fewer than ``MIN_PAGES`` pages count as
+    important.
     """
-    blocks = pages.select("host", per_text(_unmarked, "blocks array<struct<branch:string,content:long>>")("html").alias("b"))
-    counts = blocks.select("host", F.inline("b.blocks")).groupBy("host", "branch", "content").count()
+    blocks = per_text(_unmarked, "page long, blocks array<struct<branch:string,content:long>>")("html")
+    distinct = pages.select("host", blocks.alias("b")).select("host", "b.*").dropDuplicates(["host", "page"])
+    rows = materialize(distinct.select("host", "page", F.inline("blocks")))
+    seen = rows.groupBy("host", "branch").agg(F.countDistinct("page").alias("pages")).filter(F.col("pages") >= MIN_PAGES)
+    counts = rows.groupBy("host", "branch", "content").count()
     varied = counts.groupBy("host", "branch").agg(
         F.sum("count").alias("n"), F.sum(F.col("count") * F.log2("count")).alias("repeats")
     )
-    importance = 1 - F.col("repeats") / (F.col("n") * F.log2("n"))
-    low = varied.filter(F.col("n") >= MIN_PAGES).filter(importance < LEAST_IMPORTANCE)
+    importance = 1 - F.col("repeats") / (F.col("n") * F.log2("pages"))
+    low = varied.join(seen, ["host", "branch"]).filter(importance < LEAST_IMPORTANCE)
     return low.groupBy("host").agg(F.collect_set("branch").alias("low"))
 
 

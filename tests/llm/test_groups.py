@@ -134,6 +134,11 @@ def test_bare_pages_do_not_remove_marked_articles(spark):
     assert main_texts(spark, pages)[-1] == "own text"
 
 
+def test_copies_of_a_page_count_once(spark):
+    page = "<div class='t'>" + "".join(f"<p>part {i}</p>" for i in range(3)) + "</div>"
+    assert set(main_texts(spark, [("a", page)] * 40)) == {"part 0\n\npart 1\n\npart 2"}
+
+
 def test_repeated_paragraphs_name_the_copy_that_stays(spark):
     passage = " ".join(f"p{i}" for i in range(50))
     rows = [(1, f"intro\n{passage}"), (2, f"{passage} more"), (3, " ".join(f"q{i}" for i in range(50))), (4, None)]
