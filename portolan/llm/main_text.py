@@ -31,6 +31,8 @@ SPACED = {"br", "td", "th"}
 
 MIN_PAGES = 5
 LEAST_IMPORTANCE = 0.3
+DAMPING = 0.9
+"""How fast the weight of a branch's content gives way to that of its presentation with each further presentation."""
 
 
 class _Branch:
@@ -51,20 +53,22 @@ class _Branch:
 
 
 class _Blocks(HTMLParser):
-    """Collects (in main part, branch, pieces of text with the named branches around them) for each block."""
+    """Collects (in main part, branch, inline tags, pieces of text with the named branches around them) for each block."""
 
     def __init__(self) -> None:
         super().__init__()
         self.open: list[_Branch] = []
         self.text: list[tuple[str, list[_Branch]]] = []
-        self.found: list[tuple[bool, str, list[tuple[str, list[_Branch]]]]] = []
+        self.inline: list[str] = []
+        self.found: list[tuple[bool, str, str, list[tuple[str, list[_Branch]]]]] = []
         self.words = 0
 
     def end_block(self) -> None:
         if self.text:
             main = any(branch.tag in MAIN for branch in self.open)
-            self.found.append((main, "/".join(branch.label for branch in self.open if branch.label), self.text))
-        self.text = []
+            path = "/".join(branch.label for branch in self.open if branch.label)
+            self.found.append((main, path, " ".join(self.inline), self.text))
+        self.text, self.inline = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SPACED:
@@ -73,6 +77,8 @@ class _Blocks(HTMLParser):
             self.end_block()
             if any(branch.tag == "p" for branch in self.open):
                 self.close_tag("p")
+        else:
+            self.inline.append(tag)
         if tag in VOID:
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
@@ -110,73 +116,106 @@ class _Blocks(HTMLParser):
         self.text.append((data, named))
 
 
-def page_blocks(html: str) -> list[tuple[bool, str, str]]:
+def page_blocks(html: str) -> list[tuple[bool, str, str, str]]:
     """The blocks of a page outside of menus, adverts and the like, in page order.
 
-    If the page marks its main part, only blocks in there are given.
+    Each has whether it lies in an ``article`` or ``main``, its branch, its inline tags and its text.
     """
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
     found = []
-    for main, branch, pieces in parser.found:
+    for main, branch, inline, pieces in parser.found:
         kept = (data for data, named in pieces if not any(b.aside(parser.words) for b in named))
         if text := " ".join("".join(kept).split()):
-            found.append((main, branch, text))
-    return [block for block in found if block[0]] or found
-
-
-def _unmarked(html: str) -> tuple:
-    """A hash of the page, and branches and content hashes of the blocks that only the site's habits can judge."""
-    blocks = {(branch, _hash(text)): None for main, branch, text in page_blocks(html) if not main}
-    return _hash(repr(list(blocks))), [{"branch": branch, "content": content} for branch, content in blocks]
+            found.append((main, branch, inline, text))
+    return found
 
 
 def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
-def low_branches(pages: DataFrame) -> DataFrame:
-    """Branches per ``host`` whose content hardly varies between pages.
+def _styles(html: str) -> tuple:
+    """A hash of the page, and for each branch its presentation (the inline tags of its blocks) and contents."""
+    looks: dict[str, list[str]] = {}
+    contents = {}
+    for _, branch, inline, text in page_blocks(html):
+        looks.setdefault(branch, []).append(inline)
+        contents[branch, _hash(f"{branch}\n{text}")] = None
+    rows = [{"branch": _hash(branch), "look": True, "value": _hash("\n".join(tags))} for branch, tags in looks.items()]
+    rows += [{"branch": _hash(branch), "look": False, "value": content} for branch, content in contents]
+    return _hash(repr(rows)), rows
+
+
+def site_habits(pages: DataFrame) -> DataFrame:
+    """What the pages of a ``host`` repeat: ``low`` branches and ``common`` contents, as hashes.
 
     The pages of a host are merged into one tree of styles; copies of a page count once.
-    A branch's importance is the entropy of its content over the pages, from 0 (always
-    the same) to 1 (never).  Branches seen on fewer than ``MIN_PAGES`` pages count as
-    important.
+    Importance is an entropy over the pages that have the branch, from 0 (always the
+    same) to 1 (never).  A branch's importance joins that of its presentation with that
+    of its content.  A single content is common if it is on so many of the pages that it
+    says as little.  Branches on fewer than ``MIN_PAGES`` pages count as important.
     """
-    blocks = per_text(_unmarked, "page long, blocks array<struct<branch:string,content:long>>")("html")
-    distinct = pages.select("host", blocks.alias("b")).select("host", "b.*").dropDuplicates(["host", "page"])
-    rows = materialize(distinct.select("host", "page", F.inline("blocks")))
-    seen = rows.groupBy("host", "branch").agg(F.countDistinct("page").alias("pages")).filter(F.col("pages") >= MIN_PAGES)
-    counts = rows.groupBy("host", "branch", "content").count()
-    varied = counts.groupBy("host", "branch").agg(
-        F.sum("count").alias("n"), F.sum(F.col("count") * F.log2("count")).alias("repeats")
+    styles = per_text(_styles, "page long, rows array<struct<branch:long,look:boolean,value:long>>")("html")
+    distinct = pages.select("host", styles.alias("s")).select("host", "s.*").dropDuplicates(["host", "page"])
+    counts = materialize(distinct.select("host", F.inline("rows")).groupBy("host", "branch", "look", "value").count())
+    repeats, look = F.col("count") * F.log2("count"), F.col("look")
+    branches = counts.groupBy("host", "branch").agg(
+        F.sum(F.when(look, F.col("count"))).alias("pages"),
+        F.count(F.when(look, 1)).alias("looks"),
+        F.sum(F.when(look, repeats)).alias("same_look"),
+        F.sum(F.when(~look, F.col("count"))).alias("contents"),
+        F.sum(F.when(~look, repeats)).alias("same_content"),
+    ).filter(F.col("pages") >= MIN_PAGES)
+    most = F.log2("pages")
+    presentation = 1 - F.col("same_look") / (F.col("pages") * most)
+    content = 1 - F.col("same_content") / (F.col("contents") * most)
+    weight = F.pow(F.lit(DAMPING), "looks")
+    low = branches.filter((1 - weight) * presentation + weight * content < LEAST_IMPORTANCE)
+    common = (
+        counts.filter(~look & (F.col("count") > MIN_PAGES ** (1 - LEAST_IMPORTANCE)))
+        .join(branches.select("host", "branch", "pages"), ["host", "branch"])
+        .filter(1 - F.log2("count") / most < LEAST_IMPORTANCE)
     )
-    importance = 1 - F.col("repeats") / (F.col("n") * F.log2("pages"))
-    low = varied.join(seen, ["host", "branch"]).filter(importance < LEAST_IMPORTANCE)
-    return low.groupBy("host").agg(F.collect_set("branch").alias("low"))
+    none = F.lit(None).cast("long")
+    both = low.select("host", "branch", none.alias("value")).union(common.select("host", none, "value"))
+    return both.groupBy("host").agg(F.collect_set("branch").alias("low"), F.collect_set("value").alias("common"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``main_text``: the blocks of the article, joined by blank lines; empty if there are none.
 
     ``pages`` has ``url`` and ``html``; null html is empty, and pages without a host are
-    one site.
+    one site.  What a site repeats is left out.  Of the rest, blocks in an ``article`` or
+    ``main`` are the text if they hold at least half of it; otherwise those tags mark
+    something else, such as teasers, and all blocks stay.
     """
     host = F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1), F.lit(""))
     hosted = pages.withColumn("page_host", host)
-    low = materialize(low_branches(hosted.select(F.col("page_host").alias("host"), "html")))
+    habits = materialize(site_habits(hosted.select(F.col("page_host").alias("host"), "html")))
 
     def blocks(html: str) -> tuple:
-        return ([{"main": main, "branch": branch, "text": text} for main, branch, text in page_blocks(html)],)
-
-    found = per_text(blocks, "blocks array<struct<main:boolean,branch:string,text:string>>")("html").alias("found")
-    joined = hosted.select("*", found).join(low.withColumnRenamed("host", "page_host"), "page_host", "left")
-    no_low = F.coalesce("low", F.array().cast("array<string>"))
-    kept = F.filter("found.blocks", lambda b: b["main"] | ~F.array_contains(no_low, b["branch"]))
-    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
-    return joined.withColumn("main_text", text).drop("page_host", "found", "low")
+        names = ("main", "branch", "content", "text")
+        found = page_blocks(html)
+        return ([dict(zip(names, (main, _hash(b), _hash(f"{b}\n{text}"), text))) for main, b, _, text in found],)
+
+    schema = "blocks array<struct<main:boolean,branch:long,content:long,text:string>>"
+    found = per_text(blocks, schema)("html").alias("found")
+    joined = hosted.select("*", found).join(habits.withColumnRenamed("host", "page_host"), "page_host", "left")
+    low, common = (F.coalesce(name, F.array().cast("array<long>")) for name in ("low", "common"))
+
+    def own(b):
+        return ~F.array_contains(common, b["content"]) & (b["main"] | ~F.array_contains(low, b["branch"]))
+
+    def text(kept):
+        return F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
+
+    texts = joined.withColumn("kept", F.filter("found.blocks", own)).withColumn("main_text", text(F.col("kept")))
+    marked = text(F.filter("kept", lambda b: b["main"]))
+    best = F.when(2 * F.length(marked) >= F.length("main_text"), marked).otherwise(F.col("main_text"))
+    return texts.withColumn("main_text", best).drop("page_host", "found", "low", "common", "kept")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -139,6 +139,15 @@ def test_copies_of_a_page_count_once(spark):
     assert set(main_texts(spark, [("a", page)] * 40)) == {"part 0\n\npart 1\n\npart 2"}
 
 
+def test_site_habits_hold_inside_articles_and_marks_are_no_bypass(spark):
+    own = [f"text {i} of this page alone, longer than any teaser" for i in range(8)]
+    pages = [("a", f"<article><p>{text}</p><p>Read our magazine</p></article>") for text in own]
+    pages += [("b", f"<article>card {i}</article><div class='x'>{text}</div>") for i, text in enumerate(own)]
+    texts = main_texts(spark, pages)
+    assert texts[:8] == own
+    assert all(text in found for text, found in zip(own, texts[8:]))
+
+
 def test_repeated_paragraphs_name_the_copy_that_stays(spark):
     passage = " ".join(f"p{i}" for i in range(50))
     rows = [(1, f"intro\n{passage}"), (2, f"{passage} more"), (3, " ".join(f"q{i}" for i in range(50))), (4, None)]
