@@ -33,13 +33,18 @@ RANDOM = "random"
 CHARS_PER_TOKEN = 2.0
 """Words and names reach three characters a token and more; random letters and digits stay below two."""
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST_RUN = 20
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_RUN},}}")
 _HARMLESS = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128}"  # digests
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
     r"|[0-9_=+/-]+"  # numbers, dates, rules
-    r"|[A-Za-z]+([_/-][A-Za-z]*)*[0-9]{0,4}"  # names and paths made of words
 )
+_NAMES = re.compile(r"[A-Za-z]+([_/-][A-Za-z]*)*[0-9]{0,4}")
+LEAST_WORD = 8
+"""Shorter parts of a name cost many tokens a character even if they are words."""
+FEW_LETTERS = 5
+"""Runs of so few different characters are rules, fillers or sequences of bases."""
 CHUNK = 256
 
 
@@ -50,17 +55,30 @@ def _vocabulary(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
+def _costly(run: str, ranks: str) -> bool:
+    vocabulary = _vocabulary(ranks)
+    tokens = sum(len(vocabulary.encode_ordinary(run[i : i + CHUNK])) for i in range(0, len(run), CHUNK))
+    return len(run) < CHARS_PER_TOKEN * tokens
+
+
 def looks_random(run: str, ranks: str) -> bool:
-    """Whether a run of letters and digits costs too many tokens to be language or a name.
+    """Whether a run of letters and digits, or a part of it, costs too many tokens to be language or a name.
 
-    Digests and common identifiers are no secrets and never count.  Long runs are
-    measured chunk by chunk.
+    Parts between separators are measured on their own too, so that a path can't hide a
+    key.  Names made of short words are judged by their parts alone.  Digests and common
+    identifiers are no secrets and never count.  Long runs are measured chunk by chunk.
     """
     if _HARMLESS.fullmatch(run):
         return False
-    vocabulary = _vocabulary(ranks)
-    tokens = sum(len(vocabulary.encode_ordinary(run[i : i + CHUNK])) for i in range(0, len(run), CHUNK))
-    return len(run) < CHARS_PER_TOKEN * tokens
+    parts = re.split(r"[/_=-]", run)
+    for part in {*parts, *re.split(r"[/=]", run)} - {run}:
+        if len(part) >= LEAST_RUN and looks_random(part, ranks):
+            return True
+    if len(set(run.lower())) <= FEW_LETTERS:
+        return False
+    if len(parts) > 1 and _NAMES.fullmatch(run) and not any(len(p) >= LEAST_WORD and _costly(p, ranks) for p in parts):
+        return False
+    return _costly(run, ranks)
 
 
 def find_secrets(text: str, ranks: str) -> list[tuple[str, int, int]]:
