@@ -26,16 +26,19 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one row per id.
+    """Keep the document with the smallest id of each group of near duplicates, and one row of exact copies.
 
+    Documents are told apart by id and text, so different texts that share an id all stay.
     Documents without an id can't be grouped and all stay.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"))
-    removed = groups.filter("id != component").select(F.col("id").alias("doc_id")).distinct()
-    kept = docs.join(removed, "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.groupBy("doc_id").count().filter("doc_id is not null and count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    version = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    keyed = docs.withColumn("version", version)
+    groups = near_duplicates(keyed.select("version", "text"))
+    removed = groups.filter("id != component").select(F.col("id").alias("version")).distinct()
+    kept = keyed.join(removed, "version", "left_anti")
+    repeated = keyed.groupBy("version").count().filter("version is not null and count > 1").select("version")
+    once = kept.join(repeated, "version", "left_semi").dropDuplicates(["version"])
+    return kept.join(repeated, "version", "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 from random import Random
 
+from corpus_pipeline import near_dedup
 from portolan.llm.chats import chat_digests, fold_events, formatted_text, read_turns, render_chats
 from portolan.llm.decontamination import mark_contamination
 from portolan.llm.fixity import audit_replicas
@@ -189,6 +190,14 @@ def test_near_copies_over_short_lines_are_found(spark):
     assert {(r.doc_id, r.paragraph, r.removed) for r in found} == {(n, i, n == 2) for n in (1, 2) for i in range(12)}
 
 
+def test_different_texts_of_one_id_all_stay(spark):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(50)) for c in "abc")
+    rows = [(1, first), (2, first + " more"), (2, second), (2, second), (3, third), (3, None), (None, first), (None, first)]
+    kept = near_dedup(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    expected = [(1, first), (2, second), (3, third), (3, None), (None, first), (None, first)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     benchmark = spark.createDataFrame([], "item_id long, text string")
