@@ -592,13 +592,13 @@ def stage_arrivals_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     )
 
 
-def _country_facts(raw: RawInputs, dimension: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each fact that refers to the country dimension."""
+def _country_facts(raw: RawInputs, dimension: DataFrame, root: str) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each fact that refers to the country dimension; arrivals go through the staging table."""
     aliases = prepare_aliases(raw.country_aliases)
 
     def arrivals() -> DataFrame:
         staged = stage_arrivals(raw.arrival_records, prepare_codebook(raw.arrival_codes))
-        return load_arrival_facts(staged, dimension, aliases)
+        return load_arrival_facts(_write_and_read(staged, root, STAGED_ARRIVALS), dimension, aliases)
 
     return {
         ARRIVALS_FACT.name: arrivals,
@@ -635,7 +635,7 @@ def refresh_dimension(spark: SparkSession, raw_root: str, root: str) -> DataFram
         stored = read_stored(spark, root, COUNTRY_DIMENSION).select(*current.columns)
         if stored.exceptAll(current).isEmpty() and current.exceptAll(stored).isEmpty():
             return stored
-    build = _country_facts(raw, _lookup_dimension(current))
+    build = _country_facts(raw, _lookup_dimension(current), root)
     for table in COUNTRY_FACTS:
         if has_stored(spark, root, table):
             write_stored(build[table.name](), root, table)
@@ -646,7 +646,7 @@ def _load_country_fact(spark: SparkSession, raw_root: str, table: TableSpec) ->
     """Write one fact with the ids of the stored dimension; return it as stored."""
     root = warehouse_root(spark, raw_root)
     dimension = _lookup_dimension(refresh_dimension(spark, raw_root, root))
-    return _write_and_read(_country_facts(RawInputs(spark, raw_root), dimension)[table.name](), root, table)
+    return _write_and_read(_country_facts(RawInputs(spark, raw_root), dimension, root)[table.name](), root, table)
 
 
 def build_country_dimension_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from portolan.plans.warehouse import (
     Warehouse,
     build_warehouse,
     build_warehouse_from_raw,
+    load_arrival_facts_from_raw,
     load_gdp_facts_from_raw,
     warehouse_root,
 )
@@ -119,3 +120,9 @@ def test_single_load_keeps_countries_of_stored_arrivals(spark, scratch_dir):
     assert names == {1: "OSTRAVIA", 2: "GARRINOR"}
     ids = {r.country_name: r.country_id for r in stored.dimension.collect()}
     assert {r.country_id for r in gdp.collect()} == {ids["AAA LAND"]}
+
+
+def test_arrivals_load_goes_through_the_staging_table(spark, scratch_dir):
+    raw = write_raw(spark, scratch_dir, {"arrival_records": [arrival(1), arrival(2, i94yr=2015.0)], "arrival_codes": CODES})
+    assert load_arrival_facts_from_raw(spark, raw).count() == 1
+    assert StoredWarehouse(spark, warehouse_root(spark, raw)).staged.count() == 2
