@@ -3,30 +3,34 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 import os
 
 import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from portolan.llm.texts import per_text
+from portolan.llm.texts import add_per_text, per_text
 
 MODEL = "piece_bpe_32k.model"
 
 
 @functools.cache
-def _load(model: str) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray]:
-    """The model, and how many characters of normalised text each piece takes up.
+def load(model: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=model)
+
+
+@functools.cache
+def _lengths(model: str) -> np.ndarray:
+    """How many characters of normalised text each piece takes up.
 
     The first byte piece of a character that is spelled in bytes takes up all of it.
     """
-    processor = sentencepiece.SentencePieceProcessor(model_file=model)
-    lengths = [
+    processor = load(model)
+    return np.array([
         int(not 0x80 <= int(piece[3:5], 16) < 0xC0) if processor.is_byte(i) else len(piece)
         for i, piece in enumerate(map(processor.id_to_piece, range(processor.get_piece_size())))
-    ]
-    return processor, np.array(lengths)
+    ])
 
 
 def encode_with_spans(text: str, model: str) -> tuple[list[int], np.ndarray]:
@@ -35,10 +39,9 @@ def encode_with_spans(text: str, model: str) -> tuple[list[int], np.ndarray]:
     The model's character map normalises the text by longest prefix and says where
     each normalised character comes from; piece borders are carried back through it.
     """
-    processor, lengths = _load(model)
-    ids = processor.encode(text)
-    _, sources = processor.normalize(text, with_offsets=True)
-    borders = np.concatenate([[0], np.cumsum(lengths[ids])]) if ids else np.zeros(1, dtype=int)
+    ids = load(model).encode(text)
+    _, sources = load(model).normalize(text, with_offsets=True)
+    borders = np.concatenate([[0], np.cumsum(_lengths(model)[ids])]) if ids else np.zeros(1, dtype=int)
     code_points = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
     widths = 1 + (code_points > 0x7F) + (code_points > 0x7FF) + (code_points > 0xFFFF)
     starts = np.concatenate([[0], np.cumsum(widths)])
@@ -48,33 +51,26 @@ def encode_with_spans(text: str, model: str) -> tuple[list[int], np.ndarray]:
 def encode_texts(documents: DataFrame, model: str, text: str = "text", into: str = "pieces") -> DataFrame:
     """Add a struct ``into`` with ``ids`` and ``borders``; null texts count as empty.
 
-    Piece ``i`` covers the bytes from ``borders[i]`` up to ``borders[i + 1]``.
+    Piece ``i`` covers the bytes from ``borders[i]`` up to ``borders[i + 1]``.  An earlier
+    column named ``into`` is replaced.
     """
+    return add_per_text(
+        documents, lambda value: encode_with_spans(value, model), "ids array<int>, borders array<long>", text, into
+    )
 
-    def encode(value: str) -> tuple:
-        ids, borders = encode_with_spans(value, model)
-        return np.array(ids, dtype=np.int32), borders.astype(np.int64)
-
-    return documents.withColumn(into, per_text(encode, "ids array<int>, borders array<long>")(documents[text]))
-
-
-def decode_ids(model: str):
-    """A column function that turns arrays of ids back into text."""
 
-    def decode(batch):
-        processor, _ = _load(model)
-        return batch.map(lambda ids: processor.decode([int(i) for i in ids]))
+def piece_digests(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Per document: the number of pieces, and digests of the ids, of the text they decode to and of their borders.
 
-    return F.pandas_udf(decode, "string")
+    Ids are digested and decoded where they are made, so that only digests travel.
+    """
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
+    def digests(text: str) -> tuple:
+        ids, borders = encode_with_spans(text, model)
+        parts = ",".join(map(str, ids)), load(model).decode(ids), ",".join(map(str, borders.tolist()))
+        return len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in parts)
 
-def piece_digests(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
-    """Per document: the number of pieces, and digests of the ids and of the text they decode to."""
-    model = model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return encode_texts(documents, model).select(
-        "doc_id",
-        F.size("pieces.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(model)("pieces.ids"), 256).alias("decoded_sha256"),
-    )
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string, borders_sha256 string"
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    return documents.select("doc_id", per_text(digests, schema)("text").alias("d")).select("doc_id", "d.*")
