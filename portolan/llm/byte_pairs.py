@@ -16,14 +16,29 @@ from pyspark.sql import DataFrame, SparkSession
 from portolan.llm.secrets import RANKS, SPLIT
 from portolan.llm.texts import add_per_text, per_text
 
-MAX_STATES = 1 << 18
+MAX_STATES = 1 << 19
 """States held at most; the transducer then starts afresh, which changes no result."""
-MAX_PIECES = 1 << 17
-"""Split pieces whose ids are remembered at most."""
+MAX_PIECES = 1 << 14
+"""Split pieces whose ids are remembered at most; frequent ones come early."""
+MAX_PIECE = 32
 CHUNK = 4096
 """Ids that are decoded at a time."""
 
 
+class _State(dict):
+    """Next state and emitted tokens by byte, worked out when a text first needs them."""
+
+    __slots__ = ("transducer", "ways", "end")
+
+    def __init__(self, transducer: Transducer, ways: tuple) -> None:
+        self.transducer, self.ways = transducer, ways
+        self.end = ways[-1][0]
+
+    def __missing__(self, byte: int) -> tuple[_State, tuple[int, ...]]:
+        self[byte] = found = self.transducer.step(self.ways, byte)
+        return found
+
+
 class Transducer:
     """Maps the bytes of a piece of text to the ids that merging by rank gives.
 
@@ -32,20 +47,21 @@ class Transducer:
     so far can go on: the tokens not yet emitted, the last token, and the bytes of a token
     that has begun.  Tokens on which all ways agree are emitted at once.  Exactly one way
     ends at each byte, and ways that no token continues die out, so the wait is bounded by
-    the longest tokens.  States and steps are worked out when a text first needs them.
+    the longest tokens.
     """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.begun = {token[:i] for token in ranks for i in range(1, len(token))}
+        self.neighbours: dict[tuple[int, int], bool] = {}
         self.clear()
 
     def clear(self) -> None:
-        start = (((), None, b""),)
-        self.states, self.numbers, self.ends = [start], {start: 0}, [()]
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        ways = (((), None, b""),)
+        self.start = _State(self, ways)
+        self.states = {ways: self.start}
+        self.neighbours.clear()
 
     def merge(self, data: bytes) -> list[bytes]:
         """Merge a few bytes by rank, lowest first."""
@@ -65,34 +81,33 @@ class Transducer:
             self.neighbours[last, token] = self.merge(b"".join(pair)) == pair
         return self.neighbours[last, token]
 
-    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Work out the next state and the tokens emitted on the way to it."""
-        ways = []
-        for waiting, last, part in self.states[state]:
+    def step(self, before: tuple, byte: int) -> tuple[_State, tuple[int, ...]]:
+        """The state after one more byte, and the tokens emitted on the way to it."""
+        ways, end = [], None
+        for waiting, last, part in before:
             part += bytes((byte,))
             if part in self.begun:
                 ways.append((waiting, last, part))
-            token = self.ranks.get(part)
+            # Long tokens come first, and only one can end here.
+            token = self.ranks.get(part) if end is None else None
             if token is not None and self.may_follow(last, token):
-                ways.append(((*waiting, token), token, b""))
+                end = (*waiting, token), token, b""
+        ways.append(end)
         agreed = os.path.commonprefix([waiting for waiting, _, _ in ways])
         after = tuple((waiting[len(agreed) :], last, part) for waiting, last, part in ways)
-        if after not in self.numbers:
-            self.numbers[after] = len(self.states)
-            self.states.append(after)
-            self.ends.append(next(waiting for waiting, _, part in after if not part))
-        self.steps[state << 8 | byte] = found = self.numbers[after], agreed
-        return found
+        if after not in self.states:
+            self.states[after] = _State(self, after)
+        return self.states[after], agreed
 
     def encode(self, piece: bytes) -> list[int]:
         if len(self.states) > MAX_STATES:
             self.clear()
-        ids, state, steps = [], 0, self.steps
+        ids, state = [], self.start
         for byte in piece:
-            state, emitted = steps.get(state << 8 | byte) or self.step(state, byte)
+            state, emitted = state[byte]
             if emitted:
                 ids += emitted
-        ids += self.ends[state]
+        ids += state.end
         return ids
 
 
@@ -108,14 +123,11 @@ class BytePairs:
     def encode(self, text: str) -> list[int]:
         """The ids of a text; each match of the split pattern is encoded by itself."""
         ids, known = [], self.known
-        for match in self.split.finditer(text):
-            piece = match[0]
+        for piece in self.split.findall(text):
             found = known.get(piece)
             if found is None:
                 found = self.transducer.encode(piece.encode())
-                if len(known) >= MAX_PIECES:
-                    known.clear()
-                if len(piece) < 64:
+                if len(known) < MAX_PIECES and len(piece) <= MAX_PIECE:
                     known[piece] = found
             ids += found
         return ids
