@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm.components import connected_components
-from portolan.llm.shingles import min_max_sketch, mix, shingle_set
-from portolan.llm.texts import per_text
-from portolan.session import materialize
+from portolan.llm.shingles import MULTIPLIER, min_max_sketches, mix, shingle_set, shingle_sets
+from portolan.session import materialize, store
 
 PERMUTATIONS = 96
 MISSED = 1e-6
 """Accepted chance that two texts just at the threshold share no band."""
-PACKED = [f"packed{i}" for i in range(2 * PERMUTATIONS * 4 // 64)]
+SMALL_GROUP = 32
+"""Texts around one hub that are compared with each other by their signatures."""
+TOGETHER = 1 << 20
+"""Characters of text that are sketched together."""
 
 
 def band_rows(percent: int, permutations: int = PERMUTATIONS) -> int:
@@ -30,41 +32,63 @@ def band_rows(percent: int, permutations: int = PERMUTATIONS) -> int:
     return max(fits, default=1)
 
 
-def _sketch(percent: int):
-    rows = band_rows(percent)
-
-    def sketch(text: str) -> tuple:
-        shingles = shingle_set(text)
-        if len(shingles) == 0:
-            return 0, None, [], *[0] * len(PACKED)
-        signature = min_max_sketch(shingles, PERMUTATIONS)
-        # A band takes values from all over the signature, so that it rarely holds both ends of one permutation.
-        bands = [
-            xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) - (1 << 63)
-            for i, band in enumerate(signature[: len(signature) // rows * rows].reshape(rows, -1).T)
-        ]
-        return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), bands, *pack(signature)
-
-    return per_text(sketch, "n_shingles long, same binary, bands array<long>, " + ", ".join(f"{p} long" for p in PACKED))
-
-
-def pack(signature: np.ndarray) -> list[int]:
+def _sketch(percent: int, permutations: int):
+    """A column function for the size, a digest, the bands and the packed signature of each shingle set."""
+    rows, packed = band_rows(percent, permutations), _packed(permutations)
+
+    def sketch_some(texts: list[str | None]) -> pd.DataFrame:
+        members, counts = shingle_sets(texts)
+        same, bands, bits = [None] * len(texts), [[]] * len(texts), np.zeros((len(texts), len(packed)), dtype=np.int64)
+        full = np.flatnonzero(counts)
+        if len(full):
+            signatures = min_max_sketches(members, counts[full], permutations)
+            bits[full] = pack(signatures)
+            # A band takes values from all over the signature, so that it rarely holds both ends of one permutation.
+            width = signatures.shape[1] // rows
+            keys = np.broadcast_to(np.arange(width, dtype=np.uint64), (len(full), width))
+            for i in range(rows):
+                keys = mix(keys * MULTIPLIER + signatures[:, i * width : (i + 1) * width])
+            ends = np.cumsum(counts[full])
+            for i, start, end, own in zip(full, ends - counts[full], ends, keys.view(np.int64)):
+                same[i], bands[i] = xxhash.xxh3_128_digest(members[start:end].tobytes()), own
+        return pd.DataFrame({"n_shingles": counts, "same": same, "bands": bands} | dict(zip(packed, bits.T)))
+
+    def sketch(texts: pd.Series) -> pd.DataFrame:
+        parts, size, start = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text or "")
+            if size >= TOGETHER or end == len(texts):
+                parts.append(sketch_some(texts.iloc[start:end].tolist()))
+                size, start = 0, end
+        return pd.concat(parts, ignore_index=True) if parts else sketch_some([])
+
+    schema = "n_shingles long, same binary, bands array<long>, " + ", ".join(f"{name} long" for name in packed)
+    return F.pandas_udf(sketch, schema).asNondeterministic()
+
+
+def _packed(permutations: int) -> list[str]:
+    """Names of the columns that hold four bits of each signature value."""
+    return [f"packed{i}" for i in range(2 * permutations * 4 // 64)]
+
+
+def pack(signatures: np.ndarray) -> np.ndarray:
     """Four well-mixed bits of every signature value: all first bits, then all second bits, and so on."""
-    bits = mix(signature.astype(np.uint64)) >> np.arange(4, dtype=np.uint64)[:, None] & np.uint64(1)
-    return np.packbits(bits.astype(bool)).view(np.int64).tolist()
+    mixed = mix(signatures.astype(np.uint64))
+    bits = [(mixed >> np.uint64(i) & np.uint64(1)).astype(bool) for i in range(4)]
+    return np.ascontiguousarray(np.packbits(np.hstack(bits), axis=1)).view(np.int64)
 
 
-def _plausible(percent: int, left: str, right: str) -> Column:
+def _plausible(percent: int, permutations: int, left: str, right: str) -> Column:
     """Whether packed signatures agree as often as those of texts at the threshold do.
 
     Five standard deviations are allowed for chance, so fewer than one in a million
     true links is lost.
     """
-    values = 2 * PERMUTATIONS
+    values, packed = 2 * permutations, _packed(permutations)
     differ = (1 - percent / 100) * 15 / 16
     most = values * differ + 5 * math.sqrt(values * differ * (1 - differ))
-    changed = [F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}")) for name in PACKED]
-    words = len(PACKED) // 4
+    changed = [F.col(f"{left}.{name}").bitwiseXOR(F.col(f"{right}.{name}")) for name in packed]
+    words = len(packed) // 4
     unequal = [F.bit_count(functools.reduce(Column.bitwiseOR, changed[i::words])) for i in range(words)]
     return functools.reduce(operator.add, unequal) <= int(most)
 
@@ -94,10 +118,59 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return joined.withColumn("alike", _alike(percent)("left", "right")).filter("alike").select("a", "b")
 
 
-def near_duplicates(texts: DataFrame, percent: int = 80) -> DataFrame:
+def _differences(texts: pd.Series, hubs: pd.Series) -> pd.DataFrame:
+    shingles = functools.lru_cache(maxsize=8)(shingle_set)  # texts of one hub come in a row
+    found = []
+    for text, hub in zip(texts, hubs):
+        own, other = shingle_set(text), shingles(hub)
+        added = np.setdiff1d(own, other, assume_unique=True).view(np.int64)
+        missing = np.setdiff1d(other, own, assume_unique=True).view(np.int64)
+        found.append((len(own), len(other), added, missing))
+    return pd.DataFrame(found, columns=["n", "n_hub", "added", "missing"])
+
+
+def _close_differences(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All pairs in groups around a ``hub`` that may be linked, found by what both have changed in the hub.
+
+    Linked sets of n and m members differ in at most (n + m) * (1 - t) / (1 + t) of them,
+    the limit.  If x is not linked to the hub, x and y can only stay within their limit if
+    over half of what y has changed was changed in the same way by x.  So they have a
+    shingle in common that the hub lacks.  The only exception are pairs with a y that is
+    shorter than the hub by as much as x differs from it beyond the limit; these lack a
+    shingle of the hub together.  Independent changes of one text thus never meet, however
+    many copies it has.
+    """
+    schema = "n long, n_hub long, added array<long>, missing array<long>"
+    compare = F.pandas_udf(_differences, schema).asNondeterministic()
+    changed = materialize(
+        groups.join(texts.toDF("hub", "hub_text"), "hub").join(texts.toDF("id", "text"), "id")
+        .dropDuplicates(["hub", "id"])
+        .select("hub", "id", "component", compare("text", "hub_text").alias("d"))
+        .select("hub", "id", "component", "d.*")
+        .withColumn("changes", F.size("added") + F.size("missing"))
+        .withColumn("far", (100 + percent) * F.col("changes") > (100 - percent) * (F.col("n") + F.col("n_hub")))
+    )
+
+    def sharing(shingles: str, left: Column, right: Column, within: Column) -> DataFrame:
+        fields = ("id", "component", "n", "n_hub", "changes", "far")
+        rows = changed.select("hub", F.explode(shingles).alias("shingle"), F.struct(*fields).alias("of"))
+        x, y = rows.filter(left).withColumnRenamed("of", "x"), rows.filter(right).withColumnRenamed("of", "y")
+        return x.join(y, ["hub", "shingle"]).filter(F.expr("x.component != y.component")).filter(within)
+
+    near = _near_size(percent, "x", "y")
+    limit = (100 - percent) / (100 + percent) * (F.col("x.n") + F.col("y.n"))
+    shorter = F.col("y.n_hub") - F.col("y.n") >= F.col("x.changes") - limit - 1e-6
+    both = sharing("added", F.col("of.far"), F.lit(True), near).union(
+        sharing("missing", F.col("of.far"), F.col("of.n") < F.col("of.n_hub"), near & shorter)
+    )
+    return both.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+
+def near_duplicates(texts: DataFrame, percent: int = 80, permutations: int = PERMUTATIONS) -> DataFrame:
     """Group texts whose sets of five-word shingles are alike, directly or through others.
 
-    ``texts`` has two columns, an orderable ``id`` and ``text``.  Texts are linked when
+    ``permutations`` gives half the length of the signatures: a multiple of 32, more for
+    longer texts.  ``texts`` has two columns, an orderable ``id`` and ``text``.  Texts are linked when
     100 * intersection >= ``percent`` * union.  Returns one row per input row: ``id``,
     ``n_shingles`` and ``component``, the smallest id reachable.  Null and wordless
     texts and rows without an id are linked with nothing.  Repeated rows come back as
@@ -106,24 +179,22 @@ def near_duplicates(texts: DataFrame, percent: int = 80) -> DataFrame:
     Equal sets are merged first, so a thousand copies count as one text.  In each band
     all texts are then compared with the one that shares most bands with others.  That
     is the text a family was copied from, or one close to it, so this joins most large
-    families at a linear cost.  What is left are bands that hold several components:
-    there, texts of different components are compared if their signatures are close.
+    families at a linear cost.  What is left are bands that hold several components.
+    There, texts of different components are compared if their signatures are close, or,
+    in large groups, if they have changed the common text in the same way.
     """
     texts = texts.toDF("id", "text")
-    sketched = materialize(texts.select("id", _sketch(percent)("text").alias("s")).select("id", "s.*"))
+    sketched = store(texts.select("id", _sketch(percent, permutations)("text").alias("s")).select("id", "s.*"))
     sets = sketched.filter("id is not null and n_shingles > 0")
     first = sets.groupBy("same").agg(F.min("id").alias("id"))
-    distinct = materialize(
-        sets.join(first, ["same", "id"], "left_semi")
-        .dropDuplicates(["same", "id"])
-        .select("id", F.struct(F.col("n_shingles").alias("n"), *PACKED).alias("sketch"), "bands")
-    )
-    bands = distinct.select("id", F.explode("bands").alias("band"))
+    distinct = sets.join(first, ["same", "id"], "left_semi").dropDuplicates(["same", "id"])
+    sketch = F.struct(F.col("n_shingles").alias("n"), *_packed(permutations)).alias("sketch")
+    sketches = store(distinct.select("id", sketch))
+    bands = sets.join(first, ["same", "id"], "left_semi").select("id", F.explode("bands").alias("band")).distinct()
     sizes = bands.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = materialize(bands.join(sizes, "band"))
+    shared = store(bands.join(sizes, "band"))
     fame = shared.groupBy("id").agg(F.sum("size").alias("fame"))
     hubs = shared.join(fame, "id").groupBy("band").agg(F.max(F.struct("fame", "id")).alias("hub"))
-    sketches = distinct.select("id", "sketch")
     stars = materialize(
         shared.join(hubs.select("band", F.col("hub.id").alias("hub")), "band")
         .filter("id != hub")
@@ -131,7 +202,7 @@ def near_duplicates(texts: DataFrame, percent: int = 80) -> DataFrame:
         .distinct()
         .join(sketches.toDF("a", "x"), "a")
         .join(sketches.toDF("b", "y"), "b")
-        .filter(_near_size(percent, "x", "y") & _plausible(percent, "x", "y"))
+        .filter(_near_size(percent, "x", "y") & _plausible(percent, permutations, "x", "y"))
         .select("a", "b")
     )
     links = materialize(_confirmed(stars, texts, percent))
@@ -142,19 +213,23 @@ def near_duplicates(texts: DataFrame, percent: int = 80) -> DataFrame:
         .select("id", "band", F.coalesce("component", "id").alias("component"))
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_bands = materialize(
-        placed.join(mixed.filter("low < high").select("band"), "band", "left_semi").join(sketches, "id")
-        .select("band", "id", "component", "sketch")
+    groups = materialize(
+        placed.join(mixed.filter("low < high").select("band"), "band", "left_semi")
+        .join(hubs.select("band", F.col("hub.id").alias("hub")), "band")
+        .select("hub", "id", "component")
+        .distinct()
     )
-    rest = (
-        open_bands.toDF("band", "a", "other", "x")
-        .join(open_bands.toDF("band", "b", "component", "y"), "band")
+    sizes = groups.groupBy("hub").agg(F.count("*").alias("size"))
+    small = groups.join(sizes.filter(F.col("size") <= SMALL_GROUP), "hub").join(sketches, "id")
+    compared = (
+        small.select("hub", F.col("id").alias("a"), F.col("component").alias("other"), F.col("sketch").alias("x"))
+        .join(small.select("hub", F.col("id").alias("b"), "component", F.col("sketch").alias("y")), "hub")
         .filter(F.expr("a < b and component != other"))
-        .filter(_near_size(percent, "x", "y") & _plausible(percent, "x", "y"))
+        .filter(_near_size(percent, "x", "y") & _plausible(percent, permutations, "x", "y"))
         .select("a", "b")
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
     )
+    large = groups.join(sizes.filter(F.col("size") > SMALL_GROUP), "hub", "left_semi")
+    rest = compared.union(_close_differences(large, texts, percent)).distinct().join(stars, ["a", "b"], "left_anti")
     more = materialize(_confirmed(materialize(rest), texts, percent))
     if not more.isEmpty():
         components = connected_components(links.union(more))

@@ -49,22 +49,39 @@ def shingle_set(text: str | None, length: int = SHINGLE_WORDS) -> np.ndarray:
 def _permutations(count: int) -> tuple[np.ndarray, np.ndarray]:
     seeds = mix(np.arange(1, 2 * count + 1, dtype=np.uint64) * MULTIPLIER)
     low = (seeds & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    return (low[:count] | np.uint32(1))[:, None], low[count:, None]
-
-
-def min_max_sketch(shingles: np.ndarray, permutations: int) -> np.ndarray:
-    """The smallest, then the largest value of a non-empty set under each permutation.
-
-    Both ends of one permutation are kept, so a signature of 2k values takes k hash
-    evaluations a member.  Two sets agree in a value with a chance equal to their
-    Jaccard similarity.
+    return low[:count] | np.uint32(1), low[count:]
+
+
+def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """``shingle_set`` of many texts at once: all members in a row, and how many belong to each text."""
+    split = [(text or "").encode().lower().split() for text in texts]
+    counts = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
+    windows = window_hashes([word for words in split for word in words], SHINGLE_WORDS)
+    owner = np.repeat(np.arange(len(split)), counts)[: len(windows)]
+    inside = np.cumsum(counts)[owner] - np.arange(len(windows)) >= SHINGLE_WORDS
+    windows, owner = windows[inside], owner[inside]
+    short = [i for i in np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))]
+    whole = [window_hashes(split[i], len(split[i])) for i in short]
+    windows, owner = np.concatenate([windows, *whole]), np.concatenate([owner, np.array(short, dtype=owner.dtype)])
+    order = np.lexsort((windows, owner))
+    windows, owner = windows[order], owner[order]
+    first = np.ones(len(windows), dtype=bool)
+    first[1:] = (windows[1:] != windows[:-1]) | (owner[1:] != owner[:-1])
+    return windows[first], np.bincount(owner[first], minlength=len(split))
+
+
+def min_max_sketches(members: np.ndarray, counts: np.ndarray, permutations: int) -> np.ndarray:
+    """The smallest and the largest values of non-empty sets under each permutation, one row for each set.
+
+    The sets lie in a row, ``counts`` members each.  Both ends of one permutation are kept,
+    so a signature of 2k values takes k hash evaluations a member.  Two sets agree in a
+    value with a chance equal to their Jaccard similarity.
     """
-    a, b = _permutations(permutations)
-    low = np.full(permutations, np.uint32(0xFFFFFFFF))
-    high = np.zeros(permutations, dtype=np.uint32)
-    members = (shingles >> np.uint64(32)).astype(np.uint32)
-    for i in range(0, len(members), 2048):
-        values = (members[i : i + 2048] ^ b) * a
-        np.minimum(low, values.min(axis=1), out=low)
-        np.maximum(high, values.max(axis=1), out=high)
-    return np.concatenate([low, high])
+    starts = np.cumsum(counts) - counts
+    upper = (members >> np.uint64(32)).astype(np.uint32)
+    signatures = np.empty((2 * permutations, len(counts)), dtype=np.uint32)
+    for i, (a, b) in enumerate(zip(*_permutations(permutations))):
+        values = (upper ^ b) * a
+        np.minimum.reduceat(values, starts, out=signatures[i])
+        np.maximum.reduceat(values, starts, out=signatures[permutations + i])
+    return np.ascontiguousarray(signatures.T)

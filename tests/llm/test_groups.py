@@ -203,3 +203,32 @@ def test_empty_tables_give_empty_results(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates(none).count() == all_repeats(none).count() == repeated_paragraphs(none).count() == assign_shards(none).count() == 0
     assert mark_contamination(none, benchmark).count() == 0
+
+
+def test_large_families_of_edited_copies_equal_brute_force(spark):
+    """Copies of one text with a few changes each, some of them shared; many are just too far from the original."""
+    random = Random(11)
+    original = [f"w{i}" for i in range(80)]
+
+    def edited(words, changes):
+        words = list(words)
+        for _ in range(changes):
+            at = random.randrange(len(words))
+            words[at : at + random.randrange(2)] = [f"new{random.randrange(10**6)}"] * random.randrange(2)
+        return words
+
+    versions = [original, edited(original, 3), edited(original, 4)]
+    rows = [(i, " ".join(edited(random.choice(versions), random.randrange(5)))) for i in range(150)]
+    sets = [shingles(text) for _, text in rows]
+    label = list(range(len(rows)))
+    while True:
+        before = list(label)
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets):
+                if 100 * len(a & b) >= 85 * len(a | b):
+                    label[i] = label[j] = min(label[i], label[j])
+        if label == before:
+            break
+    found = near_duplicates(spark.createDataFrame(rows, DOCS), 85).collect()
+    assert len(set(label)) > 1
+    assert {r["id"]: r["component"] for r in found} == dict(enumerate(label))
