@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from portolan.plans import arrivals, cities, climate
 from portolan.plans.warehouse import StoredWarehouse, build_warehouse, warehouse_root
+from portolan.sources.catalog import RawInputs
 
 
 def published_analyses(wh: StoredWarehouse) -> dict[str, Callable[[], DataFrame]]:
@@ -51,5 +52,5 @@ def run_analysis_report(spark: SparkSession, warehouse: str, out_root: str) -> D
 def run_analysis_report_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     """Refresh the warehouse of a raw folder, then run and save the report beside it."""
     root = warehouse_root(spark, raw_root)
-    build_warehouse(spark, raw_root, root)
+    build_warehouse(RawInputs(spark, raw_root), root)
     return run_analysis_report(spark, root, f"{root}/reports")

@@ -38,7 +38,7 @@ from portolan.operators.cleaning import (
 from portolan.operators.dimensions import DIMENSION_MAX_ROWS, attach_name, dense_ids, lookup_key
 from portolan.operators.ranking import rank_within
 from portolan.operators.reshape import unpivot_long
-from portolan.session import broadcast_if_small, materialize, shared_dir
+from portolan.session import broadcast_if_small, materialize, shared_dir, store
 from portolan.sources.catalog import (
     ARRIVALS_FACT,
     CAPITAL_YEARS,
@@ -55,12 +55,11 @@ from portolan.sources.catalog import (
     PRESS_YEARS,
     STAGED_ARRIVALS,
     RawInputs,
-    has_stored,
-    read_stored,
     write_stored,
     year_column,
 )
 from portolan.sources.tables import TableSpec
+from portolan.sources.versions import StoredTables
 
 FACT_YEAR = 2016
 """Arrival year the arrivals fact keeps."""
@@ -369,9 +368,10 @@ _SESSION_WAREHOUSES: dict[tuple, Warehouse] = {}
 class Warehouse:
     """All tables of the data lake, derived from the raw inputs.
 
-    Each table is built on first use and checkpointed into the shared folder,
-    so the analyses of one session share one copy of the lookups, the
-    dimension and every fact instead of rebuilding them per query.
+    Each table is built on first use and kept in the shared folder, so the
+    analyses of one session share one copy of the lookups, the dimension and
+    every fact instead of rebuilding them per query.  Facts are kept as Parquet:
+    an analysis reads only the columns it needs.
     """
 
     def __init__(self, raw: RawInputs, year: int = FACT_YEAR):
@@ -422,33 +422,33 @@ class Warehouse:
 
     @cached_property
     def arrivals(self) -> DataFrame:
-        return materialize(load_arrival_facts(self.staged, self.dimension, self.aliases, self.year))
+        return store(load_arrival_facts(self.staged, self.dimension, self.aliases, self.year))
 
     @cached_property
     def gdp(self) -> DataFrame:
-        return materialize(load_gdp_facts(self.raw.gdp_panel, self.dimension, self.aliases))
+        return store(load_gdp_facts(self.raw.gdp_panel, self.dimension, self.aliases))
 
     @cached_property
     def human_capital(self) -> DataFrame:
-        return materialize(load_human_capital_facts(self.raw.capital_panel, self.dimension, self.aliases))
+        return store(load_human_capital_facts(self.raw.capital_panel, self.dimension, self.aliases))
 
     @cached_property
     def press_freedom(self) -> DataFrame:
-        return materialize(load_press_freedom_facts(self.raw.press_panel, self.dimension, self.aliases))
+        return store(load_press_freedom_facts(self.raw.press_panel, self.dimension, self.aliases))
 
     @cached_property
     def global_temperatures(self) -> DataFrame:
-        return materialize(load_global_temperature_facts(self.raw.land_temperatures))
+        return store(load_global_temperature_facts(self.raw.land_temperatures))
 
     @cached_property
     def country_temperatures(self) -> DataFrame:
-        return materialize(
+        return store(
             load_country_temperature_facts(self.raw.country_temperatures, self.dimension, self.aliases)
         )
 
     @cached_property
     def cities(self) -> DataFrame:
-        return materialize(load_city_demographics_facts(self.raw.city_demographics))
+        return store(load_city_demographics_facts(self.raw.city_demographics))
 
     def named_arrivals(self) -> DataFrame:
         """Arrivals with ``origin_country`` (the dimension name of the origin id)."""
@@ -456,14 +456,19 @@ class Warehouse:
 
 
 class StoredWarehouse:
-    """The same tables read back from a warehouse root written by ``build_warehouse``."""
+    """The same tables read back from a warehouse root written by ``build_warehouse``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    All come from one version, the current one unless another is named, also if a
+    newer one is published meanwhile.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.root = root
+        self.tables = StoredTables(spark, root, version)
 
     def _read(self, table: TableSpec) -> DataFrame:
-        return read_stored(self.spark, self.root, table)
+        return self.tables.read(table)
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -518,47 +523,53 @@ WAREHOUSE_TABLES = (
 )
 
 
-def build_warehouse(spark: SparkSession, raw_root: str, out_root: str, year: int = FACT_YEAR) -> DataFrame:
-    """Full refresh: write staging, the dimension and the seven facts under ``out_root``.
+def refresh_tables(tables: StoredTables, raw: RawInputs, year: int = FACT_YEAR, records: DataFrame | None = None) -> None:
+    """Build staging, the dimension and the seven facts from raw inputs, without publishing them.
 
-    Staging and the dimension are written first and read back, so each fact
-    is built from the stored dimension.  Every table is replaced whole, so a
-    rerun after a failure leaves complete tables.  No table is written to a
-    path the same step reads.  Returns ``table_name``, ``row_count``.
+    Staging and the dimension are written first and read back, so each fact is built
+    from the stored dimension.  ``records`` takes the place of the raw arrival records.
     """
-    if out_root.rstrip("/") == raw_root.rstrip("/"):
-        raise ValueError("the warehouse root must differ from the raw input folder")
-    raw = RawInputs(spark, raw_root)
     aliases = prepare_aliases(raw.country_aliases)
-    write_stored(stage_arrivals(raw.arrival_records, prepare_codebook(raw.arrival_codes)), out_root, STAGED_ARRIVALS)
-    stored = StoredWarehouse(spark, out_root)
+    records = raw.arrival_records if records is None else records
+    staged = tables.write(stage_arrivals(records, prepare_codebook(raw.arrival_codes)), STAGED_ARRIVALS)
     names = country_name_sources(
         raw.gdp_panel,
         raw.capital_panel,
         raw.press_panel,
         raw.country_temperatures,
-        stored.staged.select(F.col("i94res").alias("label")).distinct(),
+        staged.select(F.col("i94res").alias("label")).distinct(),
         aliases,
     )
-    write_stored(build_country_dimension(names), out_root, COUNTRY_DIMENSION)
-    dim = stored.dimension
-    write_stored(load_arrival_facts(stored.staged, dim, aliases, year), out_root, ARRIVALS_FACT)
-    write_stored(load_gdp_facts(raw.gdp_panel, dim, aliases), out_root, GDP_FACT)
-    write_stored(load_human_capital_facts(raw.capital_panel, dim, aliases), out_root, HUMAN_CAPITAL_FACT)
-    write_stored(load_press_freedom_facts(raw.press_panel, dim, aliases), out_root, PRESS_FREEDOM_FACT)
-    write_stored(load_global_temperature_facts(raw.land_temperatures), out_root, GLOBAL_TEMPERATURE_FACT)
-    write_stored(
-        load_country_temperature_facts(raw.country_temperatures, dim, aliases), out_root, COUNTRY_TEMPERATURE_FACT
-    )
-    write_stored(load_city_demographics_facts(raw.city_demographics), out_root, CITY_FACT)
-    return table_row_counts(spark, out_root)
+    dim = _lookup_dimension(tables.write(build_country_dimension(names), COUNTRY_DIMENSION))
+    tables.write(load_arrival_facts(staged, dim, aliases, year), ARRIVALS_FACT)
+    tables.write(load_gdp_facts(raw.gdp_panel, dim, aliases), GDP_FACT)
+    tables.write(load_human_capital_facts(raw.capital_panel, dim, aliases), HUMAN_CAPITAL_FACT)
+    tables.write(load_press_freedom_facts(raw.press_panel, dim, aliases), PRESS_FREEDOM_FACT)
+    tables.write(load_global_temperature_facts(raw.land_temperatures), GLOBAL_TEMPERATURE_FACT)
+    tables.write(load_country_temperature_facts(raw.country_temperatures, dim, aliases), COUNTRY_TEMPERATURE_FACT)
+    tables.write(load_city_demographics_facts(raw.city_demographics), CITY_FACT)
+
+
+def build_warehouse(raw: RawInputs, out_root: str, year: int = FACT_YEAR) -> DataFrame:
+    """Full refresh: write staging, the dimension and the seven facts under ``out_root``.
+
+    The nine tables are published together as the last step.  A run that stops before
+    leaves the earlier version as it was, and the next run starts anew.  Returns
+    ``table_name``, ``row_count``.
+    """
+    if out_root.rstrip("/") == raw.root:
+        raise ValueError("the warehouse root must differ from the raw input folder")
+    tables = StoredTables(raw.spark, out_root)
+    refresh_tables(tables, raw, year)
+    tables.publish()
+    return table_row_counts(tables)
 
 
-def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``table_name``, ``row_count`` of each stored table under a warehouse root."""
+def table_row_counts(tables: StoredTables) -> DataFrame:
+    """``table_name``, ``row_count`` of each table of a warehouse."""
     counts = None
     for table in WAREHOUSE_TABLES:
-        part = read_stored(spark, root, table).agg(F.count(F.lit(1)).alias("row_count"))
+        part = tables.read(table).agg(F.count(F.lit(1)).alias("row_count"))
         part = part.select(F.lit(table.name).alias("table_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     return counts
@@ -577,28 +588,20 @@ def warehouse_root(spark: SparkSession, raw_root: str) -> str:
     return f"{shared_dir(spark)}/portolan-warehouse-{digest}"
 
 
-def _write_and_read(df: DataFrame, root: str, table: TableSpec) -> DataFrame:
-    write_stored(df, root, table)
-    return read_stored(df.sparkSession, root, table)
-
-
 def stage_arrivals_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     """Write the staging table for a raw folder and return it as stored."""
     raw = RawInputs(spark, raw_root)
-    return _write_and_read(
-        stage_arrivals(raw.arrival_records, prepare_codebook(raw.arrival_codes)),
-        warehouse_root(spark, raw_root),
-        STAGED_ARRIVALS,
-    )
+    staged = stage_arrivals(raw.arrival_records, prepare_codebook(raw.arrival_codes))
+    return write_stored(staged, warehouse_root(spark, raw_root), STAGED_ARRIVALS)
 
 
-def _country_facts(raw: RawInputs, dimension: DataFrame, root: str) -> dict[str, Callable[[], DataFrame]]:
+def _country_facts(raw: RawInputs, dimension: DataFrame, tables: StoredTables) -> dict[str, Callable[[], DataFrame]]:
     """How to build each fact that refers to the country dimension; arrivals go through the staging table."""
     aliases = prepare_aliases(raw.country_aliases)
 
     def arrivals() -> DataFrame:
-        staged = stage_arrivals(raw.arrival_records, prepare_codebook(raw.arrival_codes))
-        return load_arrival_facts(_write_and_read(staged, root, STAGED_ARRIVALS), dimension, aliases)
+        staged = tables.write(stage_arrivals(raw.arrival_records, prepare_codebook(raw.arrival_codes)), STAGED_ARRIVALS)
+        return load_arrival_facts(staged, dimension, aliases)
 
     return {
         ARRIVALS_FACT.name: arrivals,
@@ -614,14 +617,14 @@ def _country_facts(raw: RawInputs, dimension: DataFrame, root: str) -> dict[str,
 COUNTRY_FACTS = (ARRIVALS_FACT, GDP_FACT, HUMAN_CAPITAL_FACT, PRESS_FREEDOM_FACT, COUNTRY_TEMPERATURE_FACT)
 
 
-def refresh_dimension(spark: SparkSession, raw_root: str, root: str) -> DataFrame:
-    """Bring the stored country dimension up to date and return it.
+def refresh_dimension(raw: RawInputs, root: str, wanted: TableSpec | None = None) -> StoredTables:
+    """Bring the stored country dimension up to date, and write the ``wanted`` fact with its ids.
 
     A dimension that still holds exactly the current names stays as it is.  Otherwise
-    ids move, so every fact stored with the old ids is rebuilt too.  The dimension is
-    written last: a run that stops in between is repeated in full by the next one.
+    ids move, so every fact stored with the old ids is rebuilt too.  All of it is
+    published in one step.
     """
-    raw = RawInputs(spark, raw_root)
+    tables = StoredTables(raw.spark, root)
     names = country_name_sources(
         raw.gdp_panel,
         raw.capital_panel,
@@ -631,27 +634,27 @@ def refresh_dimension(spark: SparkSession, raw_root: str, root: str) -> DataFram
         prepare_aliases(raw.country_aliases),
     )
     current = materialize(build_country_dimension(names))
-    if has_stored(spark, root, COUNTRY_DIMENSION, complete=True):
-        stored = read_stored(spark, root, COUNTRY_DIMENSION).select(*current.columns)
-        if stored.exceptAll(current).isEmpty() and current.exceptAll(stored).isEmpty():
-            return stored
-    build = _country_facts(raw, _lookup_dimension(current), root)
+    outdated = {wanted.name} if wanted else set()
+    stored = tables.read(COUNTRY_DIMENSION) if COUNTRY_DIMENSION in tables else None
+    if stored is None or not (stored.exceptAll(current).isEmpty() and current.exceptAll(stored).isEmpty()):
+        tables.write(current, COUNTRY_DIMENSION)
+        outdated |= {table.name for table in COUNTRY_FACTS if table in tables}
+    build = _country_facts(raw, _lookup_dimension(current), tables)
     for table in COUNTRY_FACTS:
-        if has_stored(spark, root, table):
-            write_stored(build[table.name](), root, table)
-    return _write_and_read(current, root, COUNTRY_DIMENSION)
+        if table.name in outdated:
+            tables.write(build[table.name](), table)
+    tables.publish()
+    return tables
 
 
 def _load_country_fact(spark: SparkSession, raw_root: str, table: TableSpec) -> DataFrame:
     """Write one fact with the ids of the stored dimension; return it as stored."""
-    root = warehouse_root(spark, raw_root)
-    dimension = _lookup_dimension(refresh_dimension(spark, raw_root, root))
-    return _write_and_read(_country_facts(RawInputs(spark, raw_root), dimension, root)[table.name](), root, table)
+    return refresh_dimension(RawInputs(spark, raw_root), warehouse_root(spark, raw_root), table).read(table)
 
 
 def build_country_dimension_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     """Bring the country dimension up to date; return it as stored."""
-    return refresh_dimension(spark, raw_root, warehouse_root(spark, raw_root))
+    return refresh_dimension(RawInputs(spark, raw_root), warehouse_root(spark, raw_root)).read(COUNTRY_DIMENSION)
 
 
 def load_arrival_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -673,9 +676,7 @@ def load_press_freedom_facts_from_raw(spark: SparkSession, raw_root: str) -> Dat
 
 def load_global_temperature_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     raw = RawInputs(spark, raw_root)
-    return _write_and_read(
-        load_global_temperature_facts(raw.land_temperatures), warehouse_root(spark, raw_root), GLOBAL_TEMPERATURE_FACT
-    )
+    return write_stored(load_global_temperature_facts(raw.land_temperatures), warehouse_root(spark, raw_root), GLOBAL_TEMPERATURE_FACT)
 
 
 def load_country_temperature_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -684,12 +685,10 @@ def load_country_temperature_facts_from_raw(spark: SparkSession, raw_root: str)
 
 def load_city_demographics_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     raw = RawInputs(spark, raw_root)
-    return _write_and_read(
-        load_city_demographics_facts(raw.city_demographics), warehouse_root(spark, raw_root), CITY_FACT
-    )
+    return write_stored(load_city_demographics_facts(raw.city_demographics), warehouse_root(spark, raw_root), CITY_FACT)
 
 
 def build_warehouse_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     """Full refresh of the warehouse for a raw folder; rows per written table."""
-    return build_warehouse(spark, raw_root, warehouse_root(spark, raw_root))
+    return build_warehouse(RawInputs(spark, raw_root), warehouse_root(spark, raw_root))
 

@@ -11,7 +11,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.sources.tables import TableSpec, conform, read_table, spec, write_table
+from portolan.sources.tables import TableSpec, conform, spec
+from portolan.sources.versions import StoredTables, file_system
 
 CODED_COLUMNS: tuple[str, ...] = ("i94cit", "i94res", "i94port", "i94mode", "i94addr", "i94visa")
 """Arrival columns that hold codebook codes; the code set carries the column's name."""
@@ -139,30 +140,19 @@ CITY_FACT = spec(
 )
 
 
-def table_folder(root: str, table: TableSpec) -> str:
-    """Folder of a stored table under a warehouse root (``fact.arrivals`` -> ``root/fact/arrivals``)."""
-    return f"{root.rstrip('/')}/" + table.name.replace(".", "/")
-
-
 ROW_ID = "_row"
 """Column identifying a raw row by its file and position in the file."""
 
 
-def _file_system(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a table is a folder of part files rather than a single file."""
-    fs, hadoop_path = _file_system(spark, path)
+    fs, hadoop_path = file_system(spark, path)
     return fs.getFileStatus(hadoop_path).isDirectory()
 
 
 def path_fingerprint(spark: SparkSession, path: str) -> tuple:
     """(size, file count, modification time) of ``path``; changes when its files do."""
-    fs, hadoop_path = _file_system(spark, path)
+    fs, hadoop_path = file_system(spark, path)
     if not fs.exists(hadoop_path):
         return (path, None)
     summary = fs.getContentSummary(hadoop_path)
@@ -248,19 +238,13 @@ class RawInputs:
 
 
 def read_stored(spark: SparkSession, root: str, table: TableSpec) -> DataFrame:
-    """Read a stored table of a warehouse root, conformed to its spec."""
-    return read_table(spark, table_folder(root, table), table)
-
-
-def write_stored(df: DataFrame, root: str, table: TableSpec) -> str:
-    """Write ``df`` as a stored table under a warehouse root; returns its folder."""
-    path = table_folder(root, table)
-    write_table(df, path, table)
-    return path
+    """Read the current version of a stored table, conformed to its spec."""
+    return StoredTables(spark, root).read(table)
 
 
-def has_stored(spark: SparkSession, root: str, table: TableSpec, complete: bool = False) -> bool:
-    """Whether a warehouse root holds a table; ``complete`` also asks that its last write ended."""
-    folder = table_folder(root, table)
-    fs, path = _file_system(spark, f"{folder}/_SUCCESS" if complete else folder)
-    return fs.exists(path)
+def write_stored(df: DataFrame, root: str, table: TableSpec) -> DataFrame:
+    """Publish ``df`` as the new content of one stored table; returns it as stored."""
+    tables = StoredTables(df.sparkSession, root)
+    stored = tables.write(df, table)
+    tables.publish()
+    return stored

@@ -10,6 +10,7 @@ from portolan.plans.warehouse import (
     load_gdp_facts_from_raw,
     warehouse_root,
 )
+from portolan.sources.catalog import RawInputs
 from rawdata import ALIASES, CODES, arrival, write_raw
 
 
@@ -100,12 +101,12 @@ def test_build_warehouse_is_repeatable(spark, scratch_dir):
          "gdp_panel": [dict(country_name=" ostravia", y2016="5.5", y2017="n/a")],
          "land_temperatures": [dict(dt="1750-01-01", LandAverageTemperature="3.1"), dict(dt="bad")]},
     )
-    first = {r.table_name: r.row_count for r in build_warehouse(spark, raw, f"{scratch_dir}/wh").collect()}
-    second = {r.table_name: r.row_count for r in build_warehouse(spark, raw, f"{scratch_dir}/wh").collect()}
+    first = {r.table_name: r.row_count for r in build_warehouse(RawInputs(spark, raw), f"{scratch_dir}/wh").collect()}
+    second = {r.table_name: r.row_count for r in build_warehouse(RawInputs(spark, raw), f"{scratch_dir}/wh").collect()}
     assert first == second
     assert first["staging.arrivals"] == 3 and first["fact.arrivals"] == 1 and first["fact.gdp_per_capita"] == 1
     assert first["fact.global_temperatures"] == 2
-    decades = spark.read.parquet(f"{scratch_dir}/wh/fact/global_temperatures").select("decade").collect()
+    decades = StoredWarehouse(spark, f"{scratch_dir}/wh").global_temperatures.select("decade").collect()
     assert sorted(r.decade or "" for r in decades) == ["", "1750s"]
 
 
