@@ -8,7 +8,7 @@ from a folder of raw inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portolan.functions import clean_name, days_between, ratio
@@ -443,6 +443,58 @@ def visa_mix_with_ranks_from_raw(spark: SparkSession, raw_root: str) -> DataFram
     return _visa_mix(wh, arrivals)
 
 
+def visitors_present_by_state(arrivals: DataFrame, year: int = FACT_YEAR) -> DataFrame:
+    """Visitors in each state on each day of ``year``, both end days of a stay included.
+
+    Arrivals without both dates, or that depart before they arrive, are ignored.  A stay
+    adds one on its first day and takes one off after its last; running totals of these
+    changes give the counts, so no stay is spread over its days.
+    """
+    first, last = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year), F.lit(12), F.lit(31))
+    stays = arrivals.where(F.col("departure_date") >= F.col("arrival_date")).select(
+        F.col("residence_city").alias("state"),
+        F.greatest("arrival_date", first).alias("start"),
+        F.least("departure_date", last).alias("end"),
+    ).where(F.col("start") <= F.col("end"))
+    steps = F.array(
+        F.struct(F.col("start").alias("day"), F.lit(1).alias("step")),
+        F.struct(F.date_add("end", 1).alias("day"), F.lit(-1).alias("step")),
+    )
+    changes = stays.select("state", F.inline(steps)).groupBy("state", "day").agg(F.sum("step").alias("change"))
+    by_day = Window.partitionBy("state").orderBy("day")  # a row for each day of the year at most
+    totals = changes.select(
+        "state", "day",
+        F.sum("change").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("visitors"),
+        F.lead("day").over(by_day).alias("next"),
+    ).where(F.col("visitors") > 0)
+    days = F.explode(F.sequence(F.col("day"), F.date_sub("next", 1)))
+    return totals.select("state", days.alias("day"), "visitors")
+
+
+def arrivals_by_visa_and_month(arrivals: DataFrame) -> DataFrame:
+    """Arrivals per visa type and calendar month of arrival (NULL without a date)."""
+    return arrivals.groupBy("visa_type", F.month("arrival_date").alias("month")).count()
+
+
+def port_seasonality(arrivals: DataFrame) -> DataFrame:
+    """Each port's dated arrivals per calendar month, and their share of the port's total."""
+    dated = arrivals.where(F.col("arrival_date").isNotNull())
+    counts = dated.groupBy("destination_city", F.month("arrival_date").alias("month")).count()
+    return share_of_total(counts, ["destination_city"], "count", "_total", "share").drop("_total")
+
+
+def visitors_present_by_state_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
+    return visitors_present_by_state(Warehouse.from_raw(spark, raw_root).arrivals)
+
+
+def arrivals_by_visa_and_month_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
+    return arrivals_by_visa_and_month(Warehouse.from_raw(spark, raw_root).arrivals)
+
+
+def port_seasonality_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
+    return port_seasonality(Warehouse.from_raw(spark, raw_root).arrivals)
+
+
 def top_student_origins_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     wh, arrivals = _named(spark, raw_root)
     return top_student_origins(_visa_mix(wh, arrivals))

@@ -6,6 +6,9 @@ and which raw rows repeat, so nothing is dropped silently.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,23 +20,34 @@ from portolan.plans.warehouse import (
     FACT_YEAR,
     Warehouse,
     arrival_fact_columns,
+    build_warehouse,
     clean_residence,
     stage_arrivals,
     warehouse_root,
 )
 from portolan.sources.catalog import (
+    ARRIVALS_FACT,
     ARRIVAL_RECORDS,
     CAPITAL_YEARS,
+    CITY_FACT,
     CODED_COLUMNS,
+    COUNTRY_DIMENSION,
+    COUNTRY_TEMPERATURE_FACT,
+    GDP_FACT,
     GDP_YEARS,
+    GLOBAL_TEMPERATURE_FACT,
+    HUMAN_CAPITAL_FACT,
     LAND_MEASURES,
     NUMERIC_CODED_COLUMNS,
+    PRESS_FREEDOM_FACT,
     PRESS_YEARS,
     ROW_ID,
+    STAGED_ARRIVALS,
     RawInputs,
     year_column,
 )
 from portolan.sources.tables import SchemaError, TYPE_NAMES, convert
+from portolan.sources.versions import StoredTables
 
 # ------------------------------------------------------------ raw validation
 
@@ -314,3 +328,54 @@ def country_name_sources_from_raw(spark: SparkSession, raw_root: str) -> DataFra
 
 def suggest_country_aliases_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     return suggest_country_aliases(country_name_sources(Warehouse.from_raw(spark, raw_root).name_sources))
+
+
+# ------------------------------------------------------------- stored tables
+
+TABLE_KEYS = {
+    # table: (key columns, column that refers to the country dimension)
+    STAGED_ARRIVALS: ([], None),
+    COUNTRY_DIMENSION: (["country_name"], None),
+    ARRIVALS_FACT: (["immigration_id"], "origin_country_id"),
+    GDP_FACT: (["country_id", "year"], "country_id"),
+    HUMAN_CAPITAL_FACT: (["country_id", "year"], "country_id"),
+    PRESS_FREEDOM_FACT: (["country_id", "year"], "country_id"),
+    GLOBAL_TEMPERATURE_FACT: (["date"], None),
+    COUNTRY_TEMPERATURE_FACT: (["date", "country_id"], "country_id"),
+    CITY_FACT: (["city", "state", "race"], None),
+}
+
+
+def audit_warehouse(tables: StoredTables) -> DataFrame:
+    """Check the keys and references of stored tables without changing them.
+
+    ``missing_keys`` counts rows with a NULL in the key, ``repeated_rows`` those beyond the
+    first of each key, and ``unknown_countries`` those whose country the dimension lacks.
+    NULL where a table has no key or no reference.  Rows are counted by key first, so one
+    key with many rows is no burden.
+    """
+    dimension = tables.read(COUNTRY_DIMENSION).select(F.col("country_id").alias("known")).distinct()
+    none, checks = F.lit(None).cast("bigint"), []
+    for table, (keys, country) in TABLE_KEYS.items():
+        df = tables.read(table)
+        missing = functools.reduce(operator.or_, (F.col(key).isNull() for key in keys), F.lit(False))
+        zero = lambda total: F.coalesce(total, F.lit(0))
+        totals = df.groupBy(*keys).count().agg(
+            zero(F.sum("count")).alias("row_count"),
+            (zero(F.sum(F.when(missing, F.col("count")))) if keys else none).alias("missing_keys"),
+            (zero(F.sum(F.when(~missing, F.col("count") - 1))) if keys else none).alias("repeated_rows"),
+        )
+        unknown = df.limit(0).agg(none.alias("unknown_countries"))
+        if country:
+            by_country = df.groupBy(F.col(country).alias("known")).count().join(dimension, "known", "left_anti")
+            unknown = by_country.agg(zero(F.sum("count")).alias("unknown_countries"))
+        checks.append(totals.withColumn("unknown_countries", unknown.scalar()).withColumn("table_name", F.lit(table.name)))
+    columns = ["table_name", "row_count", "missing_keys", "repeated_rows", "unknown_countries"]
+    return functools.reduce(DataFrame.unionByName, checks).select(*columns)
+
+
+def audit_warehouse_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Build the warehouse of a raw folder and audit it as stored."""
+    root = warehouse_root(spark, raw_root)
+    build_warehouse(RawInputs(spark, raw_root), root)
+    return audit_warehouse(StoredTables(spark, root))

@@ -109,6 +109,24 @@ def _cities(spark: SparkSession, raw_root: str) -> DataFrame:
     return Warehouse.from_raw(spark, raw_root).cities
 
 
+def city_age_vs_foreign_born(cities: DataFrame, min_population: int = LARGE_CITY) -> DataFrame:
+    """Correlation of median age with foreign-born share over large cities, in one row.
+
+    Each distinct set of figures of a city counts once.  NULL where nothing varies.
+    """
+    columns = ["state", "city", "median_age", "foreign_born_population", "total_population"]
+    known = F.col("median_age").isNotNull() & F.col("foreign_born_population").isNotNull()
+    large = cities.where((F.col("total_population") > min_population) & known).select(*columns).distinct()
+    age = F.col("median_age").cast("double")
+    share = F.col("foreign_born_population") / F.col("total_population").cast("double")
+    varies = (F.min(age) < F.max(age)) & (F.min(share) < F.max(share))
+    return large.agg(F.count("*").alias("cities"), F.when(varies, F.corr(age, share)).alias("correlation"))
+
+
+def city_age_vs_foreign_born_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
+    return city_age_vs_foreign_born(_cities(spark, raw_root))
+
+
 def foreign_born_density_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     return foreign_born_density(_cities(spark, raw_root))
 

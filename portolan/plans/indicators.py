@@ -80,6 +80,22 @@ def top_gdp_per_year(gdp: DataFrame, dimension: DataFrame, k: int = 10) -> DataF
     )
 
 
+def indicator_rank_volatility(gdp: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Best, worst and spread of each country's yearly GDP rank; the best rank of a year counts."""
+    yearly = named(gdp, dimension).groupBy("country_name", "year").agg(F.min("gdp_per_capita_rank").alias("rank"))
+    return yearly.groupBy("country_name").agg(
+        F.count("*").alias("years"),
+        F.min("rank").alias("best_rank"),
+        F.max("rank").alias("worst_rank"),
+        F.stddev_samp("rank").alias("rank_stddev"),
+    )
+
+
+def indicator_rank_volatility_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
+    wh = Warehouse.from_raw(spark, raw_root)
+    return indicator_rank_volatility(wh.gdp, wh.dimension)
+
+
 def indicator_snapshot_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     wh = Warehouse.from_raw(spark, raw_root)
     return indicator_snapshot(wh.gdp, wh.human_capital, wh.press_freedom, wh.dimension)

@@ -8,7 +8,9 @@ every source before any fact that is keyed by it.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import operator
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -575,6 +577,54 @@ def table_row_counts(tables: StoredTables) -> DataFrame:
     return counts
 
 
+def null_cells(tables: StoredTables) -> DataFrame:
+    """``table_name``, ``row_count`` and ``null_cells`` (over all columns) of each table of a warehouse."""
+    counts = []
+    for table in WAREHOUSE_TABLES:
+        nulls = functools.reduce(operator.add, (F.count_if(F.col(column).isNull()) for column in table.columns))
+        counts.append(
+            tables.read(table).select(*table.columns).agg(F.count("*").alias("row_count"), nulls.alias("null_cells"))
+            .select(F.lit(table.name).alias("table_name"), "row_count", "null_cells")
+        )
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
+def publish_release(raw: RawInputs, root: str, year: int = FACT_YEAR, newest_month: bool = True) -> int:
+    """Publish all nine tables as a new version and return its number.
+
+    Without the ``newest_month``, the arrival records of the latest file of ``year`` are left out.
+    """
+    records = raw.arrival_records
+    if not newest_month:
+        latest = records.where(F.col("i94yr") == year).agg(F.max("i94mon")).first()[0]
+        newest = F.coalesce((F.col("i94yr") == year) & (F.col("i94mon") == F.lit(latest)), F.lit(False))
+        records = records.where(~newest)
+    tables = StoredTables(raw.spark, root)
+    refresh_tables(tables, raw, year, records)
+    return tables.publish()
+
+
+def compare_releases(spark: SparkSession, root: str, previous: int, current: int) -> DataFrame:
+    """Per table, its rows in two versions of a warehouse and how many came and went.
+
+    Rows are compared in all columns, NULL equal to NULL; repeated rows count each time.
+    """
+    before, after = StoredTables(spark, root, previous), StoredTables(spark, root, current)
+    changes = []
+    for table in WAREHOUSE_TABLES:
+        signed = before.read(table).withColumn("_old", F.lit(1)).unionByName(after.read(table).withColumn("_old", F.lit(0)))
+        rows = signed.groupBy(*table.columns).agg(F.sum("_old").alias("old"), F.sum(1 - F.col("_old")).alias("new"))
+        sums = {
+            "previous_rows": F.col("old"),
+            "current_rows": F.col("new"),
+            "added_rows": F.greatest(F.col("new") - F.col("old"), F.lit(0)),
+            "removed_rows": F.greatest(F.col("old") - F.col("new"), F.lit(0)),
+        }
+        totals = rows.agg(*(F.coalesce(F.sum(value), F.lit(0)).alias(name) for name, value in sums.items()))
+        changes.append(totals.select(F.lit(table.name).alias("table_name"), *sums))
+    return functools.reduce(DataFrame.unionByName, changes)
+
+
 # ------------------------------------------------------- runs from raw folders
 
 
@@ -692,3 +742,8 @@ def build_warehouse_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     """Full refresh of the warehouse for a raw folder; rows per written table."""
     return build_warehouse(RawInputs(spark, raw_root), warehouse_root(spark, raw_root))
 
+
+def publish_warehouse_release_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Publish a release without the newest monthly arrivals file and one with it; what changed."""
+    raw, root = RawInputs(spark, raw_root), f"{warehouse_root(spark, raw_root)}/releases"
+    return compare_releases(spark, root, publish_release(raw, root, newest_month=False), publish_release(raw, root))

@@ -237,6 +237,62 @@ class RawInputs:
         return self.declared("city_demographics")
 
 
+CITY_HEADERS = {
+    "city": "City", "state": "State", "median_age": "Median Age", "male_population": "Male Population",
+    "female_population": "Female Population", "total_population": "Total Population",
+    "number_of_veterans": "Number of Veterans", "foreign_born": "Foreign-born",
+    "average_household_size": "Average Household Size", "state_code": "State Code", "race": "Race",
+    "race_count": "Count",
+}
+CSV_SEPARATORS = {
+    "gdp_panel": ",", "capital_panel": ",", "press_panel": ",", "land_temperatures": ",", "country_temperatures": ",",
+    "city_demographics": ";",
+}
+"""The raw tables that sources deliver as CSV exports, with their separators."""
+
+QUOTED_EMPTY = "\u0001"
+"""Stands for a quoted empty cell while a file is read."""
+
+
+def csv_header(table: str, column: str) -> str:
+    """The header under which a CSV export has a declared column."""
+    if table == "city_demographics":
+        return CITY_HEADERS[column]
+    if table.endswith("_panel"):
+        return {"country_name": "Country Name", "indicator": "Indicator"}.get(column, column.removeprefix("y"))
+    return column
+
+
+class DeliveredInputs(RawInputs):
+    """Raw inputs as their sources deliver them: six as CSV files, the others as Parquet.
+
+    CSV columns are found by their headers, in any order; undeclared ones and a byte-order
+    mark are ignored.  Cells are kept as they are, with separators, quotes and line breaks.
+    An unquoted empty cell is NULL, a quoted one is empty text.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, csv_root: str):
+        super().__init__(spark, root)
+        self.csv_root = csv_root.rstrip("/")
+
+    def path(self, name: str) -> str:
+        return f"{self.csv_root}/{name}.csv" if name in CSV_SEPARATORS else super().path(name)
+
+    def read(self, name: str, row_ids: bool = False) -> DataFrame:
+        if name not in CSV_SEPARATORS:
+            return super().read(name, row_ids)
+        cells = self.spark.read.csv(
+            self.path(name), sep=CSV_SEPARATORS[name], header=True, escape='"', multiLine=True, emptyValue=QUOTED_EMPTY,
+            maxCharsPerColumn=-1,
+        )
+        columns = {csv_header(name, column): column for column in RAW_TABLES[name].columns}
+        found = {header: columns.get(header.lstrip("\ufeff").strip('"')) for header in cells.columns}
+        quoted = F.lit(QUOTED_EMPTY)
+        return cells.select(
+            *(F.when(F.col(f"`{h}`") == quoted, "").otherwise(F.col(f"`{h}`")).alias(c) for h, c in found.items() if c)
+        )
+
+
 def read_stored(spark: SparkSession, root: str, table: TableSpec) -> DataFrame:
     """Read the current version of a stored table, conformed to its spec."""
     return StoredTables(spark, root).read(table)
