@@ -21,6 +21,8 @@ MISSED = 1e-6
 """Accepted chance that two texts just at the threshold share no band."""
 SMALL_GROUP = 32
 """Texts around one hub that are compared with each other by their signatures."""
+MAX_BROADCAST_IDS = 1_000_000
+"""Ids, at about 50 bytes each, that are broadcast to pick texts; beyond it the join shuffles."""
 TOGETHER = 1 << 20
 """Characters of text that are sketched together."""
 
@@ -112,8 +114,15 @@ def _alike(percent: int):
     return F.pandas_udf(alike, "boolean").asNondeterministic()
 
 
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts that are needed, so that joins don't move the others."""
+    ids = store(ids.toDF("id").distinct())
+    return texts.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "id", "left_semi")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are alike."""
+    texts = _texts_of(pairs.select("a").union(pairs.select("b")), texts)
     joined = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     return joined.withColumn("alike", _alike(percent)("left", "right")).filter("alike").select("a", "b")
 
@@ -142,6 +151,7 @@ def _close_differences(groups: DataFrame, texts: DataFrame, percent: int) -> Dat
     """
     schema = "n long, n_hub long, added array<long>, missing array<long>"
     compare = F.pandas_udf(_differences, schema).asNondeterministic()
+    texts = _texts_of(groups.select("hub").union(groups.select("id")), texts)
     changed = materialize(
         groups.join(texts.toDF("hub", "hub_text"), "hub").join(texts.toDF("id", "text"), "id")
         .dropDuplicates(["hub", "id"])
@@ -228,7 +238,7 @@ def near_duplicates(texts: DataFrame, percent: int = 80, permutations: int = PER
         .filter(_near_size(percent, "x", "y") & _plausible(percent, permutations, "x", "y"))
         .select("a", "b")
     )
-    large = groups.join(sizes.filter(F.col("size") > SMALL_GROUP), "hub", "left_semi")
+    large = store(groups.join(sizes.filter(F.col("size") > SMALL_GROUP), "hub", "left_semi"))
     rest = compared.union(_close_differences(large, texts, percent)).distinct().join(stars, ["a", "b"], "left_anti")
     more = materialize(_confirmed(materialize(rest), texts, percent))
     if not more.isEmpty():
