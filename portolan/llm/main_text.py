@@ -26,6 +26,8 @@ BLOCKS = set(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
+TEXT_BLOCKS = set("blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot th thead tr ul".split())
+"""Blocks that are part of the text around them, such as a heading, and no branch of their own."""
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 SPACED = {"br", "td", "th"}
 
@@ -53,21 +55,25 @@ class _Branch:
 
 
 class _Blocks(HTMLParser):
-    """Collects (in main part, branch, inline tags, pieces of text with the named branches around them) for each block."""
+    """Collects for each block: whether it is in the main part, its branch, the section around it, its inline tags,
+    and its pieces of text with the named branches around them."""
 
     def __init__(self) -> None:
         super().__init__()
         self.open: list[_Branch] = []
         self.text: list[tuple[str, list[_Branch]]] = []
         self.inline: list[str] = []
-        self.found: list[tuple[bool, str, str, list[tuple[str, list[_Branch]]]]] = []
+        self.found: list[tuple[bool, str, str, str, list[tuple[str, list[_Branch]]]]] = []
         self.words = 0
 
     def end_block(self) -> None:
         if self.text:
             main = any(branch.tag in MAIN for branch in self.open)
-            path = "/".join(branch.label for branch in self.open if branch.label)
-            self.found.append((main, path, " ".join(self.inline), self.text))
+            named = [branch for branch in self.open if branch.label]
+            path = "/".join(branch.label for branch in named)
+            while named and named[-1].tag in TEXT_BLOCKS:
+                named.pop()
+            self.found.append((main, path, "/".join(branch.label for branch in named), " ".join(self.inline), self.text))
         self.text, self.inline = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -116,20 +122,21 @@ class _Blocks(HTMLParser):
         self.text.append((data, named))
 
 
-def page_blocks(html: str) -> list[tuple[bool, str, str, str]]:
+def page_blocks(html: str) -> list[tuple[bool, str, str, str, str]]:
     """The blocks of a page outside of menus, adverts and the like, in page order.
 
-    Each has whether it lies in an ``article`` or ``main``, its branch, its inline tags and its text.
+    Each has whether it lies in an ``article`` or ``main``, its branch, the section around
+    it, its inline tags and its text.
     """
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
     found = []
-    for main, branch, inline, pieces in parser.found:
+    for main, branch, section, inline, pieces in parser.found:
         kept = (data for data, named in pieces if not any(b.aside(parser.words) for b in named))
         if text := " ".join("".join(kept).split()):
-            found.append((main, branch, inline, text))
+            found.append((main, branch, section, inline, text))
     return found
 
 
@@ -141,7 +148,7 @@ def _styles(html: str) -> tuple:
     """A hash of the page, and for each branch its presentation (the inline tags of its blocks) and contents."""
     looks: dict[str, list[str]] = {}
     contents = {}
-    for _, branch, inline, text in page_blocks(html):
+    for _, branch, _, inline, text in page_blocks(html):
         looks.setdefault(branch, []).append(inline)
         contents[branch, _hash(f"{branch}\n{text}")] = None
     rows = [{"branch": _hash(branch), "look": True, "value": _hash("\n".join(tags))} for branch, tags in looks.items()]
@@ -188,7 +195,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``main_text``: the blocks of the article, joined by blank lines; empty if there are none.
 
     ``pages`` has ``url`` and ``html``; null html is empty, and pages without a host are
-    one site.  What a site repeats is left out.  Of the rest, blocks in an ``article`` or
+    one site.  A section in which a page has nothing but what its site repeats is left
+    out; a heading or line that many articles share stays with the text around it.  Of the
+    rest, blocks in an ``article`` or
     ``main`` are the text if they hold at least half of it; otherwise those tags mark
     something else, such as teasers, and all blocks stay.
     """
@@ -197,25 +206,30 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     habits = materialize(site_habits(hosted.select(F.col("page_host").alias("host"), "html")))
 
     def blocks(html: str) -> tuple:
-        names = ("main", "branch", "content", "text")
-        found = page_blocks(html)
-        return ([dict(zip(names, (main, _hash(b), _hash(f"{b}\n{text}"), text))) for main, b, _, text in found],)
+        names = ("main", "branch", "section", "content", "text")
+        return ([
+            dict(zip(names, (main, _hash(branch), _hash(section), _hash(f"{branch}\n{text}"), text)))
+            for main, branch, section, _, text in page_blocks(html)
+        ],)
 
-    schema = "blocks array<struct<main:boolean,branch:long,content:long,text:string>>"
+    schema = "blocks array<struct<main:boolean,branch:long,section:long,content:long,text:string>>"
     found = per_text(blocks, schema)("html").alias("found")
     joined = hosted.select("*", found).join(habits.withColumnRenamed("host", "page_host"), "page_host", "left")
     low, common = (F.coalesce(name, F.array().cast("array<long>")) for name in ("low", "common"))
 
+    new = F.filter("found.blocks", lambda b: ~F.array_contains(common, b["content"]))
+    sections = F.array_distinct(F.transform(new, lambda b: b["section"]))
+
     def own(b):
-        return ~F.array_contains(common, b["content"]) & (b["main"] | ~F.array_contains(low, b["branch"]))
+        return F.array_contains("sections", b["section"]) & (b["main"] | ~F.array_contains(low, b["branch"]))
 
     def text(kept):
         return F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
 
-    texts = joined.withColumn("kept", F.filter("found.blocks", own)).withColumn("main_text", text(F.col("kept")))
+    texts = joined.withColumn("sections", sections).withColumn("kept", F.filter("found.blocks", own)).withColumn("main_text", text(F.col("kept")))
     marked = text(F.filter("kept", lambda b: b["main"]))
     best = F.when(2 * F.length(marked) >= F.length("main_text"), marked).otherwise(F.col("main_text"))
-    return texts.withColumn("main_text", best).drop("page_host", "found", "low", "common", "kept")
+    return texts.withColumn("main_text", best).drop("page_host", "found", "low", "common", "sections", "kept")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

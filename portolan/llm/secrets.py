@@ -34,6 +34,9 @@ CHARS_PER_TOKEN = 2.0
 """Words and names reach three characters a token and more; random letters and digits stay below two."""
 
 LEAST_RUN = 20
+"""Shorter runs are too often names and codes to be told apart by their tokens."""
+LEAST_REST = 16
+"""The same beside a known form, where a key is likelier."""
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_RUN},}}")
 _HARMLESS = re.compile(
     r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{128}"  # digests
@@ -84,7 +87,7 @@ def looks_random(run: str, ranks: str) -> bool:
 def find_secrets(text: str, ranks: str) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, by start and then by kind as listed.
 
-    Random runs that touch a span of a known form are not reported again.
+    A run that holds spans of known forms is measured in what is left of it around them.
     """
     spans = [
         (kind, *match.span())
@@ -97,8 +100,14 @@ def find_secrets(text: str, ranks: str) -> list[tuple[str, int, int]]:
     for match in _CANDIDATE.finditer(text):
         while at < len(taken) and taken[at][1] <= match.start():
             at += 1
-        if (at == len(taken) or taken[at][0] >= match.end()) and looks_random(match[0], ranks):
-            spans.append((RANDOM, *match.span()))
+        rests, start, touching = [], match.start(), at
+        while touching < len(taken) and taken[touching][0] < match.end():
+            rests.append((start, taken[touching][0]))
+            start, touching = max(start, taken[touching][1]), touching + 1
+        rests.append((start, match.end()))
+        for start, end in rests:
+            if end - start >= LEAST_REST and looks_random(text[start:end], ranks):
+                spans.append((RANDOM, start, end))
     return sorted(spans, key=lambda span: (span[1], [*PATTERNS, RANDOM].index(span[0])))
 
 

@@ -142,13 +142,19 @@ def test_copies_of_a_page_count_once(spark):
 
 def test_site_habits_hold_inside_articles_and_marks_are_no_bypass(spark):
     own = [f"text {i} of this page alone, longer than any teaser" for i in range(8)]
-    pages = [("a", f"<article><p>{text}</p><p>Read our magazine</p></article>") for text in own]
+    pages = [("a", f"<article><p>{text}</p><div class='more'>Read our magazine</div></article>") for text in own]
     pages += [("b", f"<article>card {i}</article><div class='x'>{text}</div>") for i, text in enumerate(own)]
     texts = main_texts(spark, pages)
     assert texts[:8] == own
     assert all(text in found for text, found in zip(own, texts[8:]))
 
 
+def test_headings_that_articles_share_stay(spark):
+    recipe = "<article><h1>Cake {}</h1><h2>Ingredients</h2><p>{} eggs</p><p>Preheat the oven.</p></article><div>Our shop</div>"
+    pages = [("a", recipe.format(i, i + 2)) for i in range(8)]
+    assert main_texts(spark, pages) == [f"Cake {i}\n\nIngredients\n\n{i + 2} eggs\n\nPreheat the oven." for i in range(8)]
+
+
 def test_repeated_paragraphs_name_the_copy_that_stays(spark):
     passage = " ".join(f"p{i}" for i in range(50))
     rows = [(1, f"intro\n{passage}"), (2, f"{passage} more"), (3, " ".join(f"q{i}" for i in range(50))), (4, None)]
