@@ -52,15 +52,16 @@ CHUNK = 256
 
 
 @functools.cache
-def _vocabulary(ranks: str) -> tiktoken.Encoding:
+def vocabulary(ranks: str) -> tiktoken.Encoding:
+    """The library's encoder for a file of ranks."""
     with open(ranks, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
 
 def _costly(run: str, ranks: str) -> bool:
-    vocabulary = _vocabulary(ranks)
-    tokens = sum(len(vocabulary.encode_ordinary(run[i : i + CHUNK])) for i in range(0, len(run), CHUNK))
+    encoding = vocabulary(ranks)
+    tokens = sum(len(encoding.encode_ordinary(run[i : i + CHUNK])) for i in range(0, len(run), CHUNK))
     return len(run) < CHARS_PER_TOKEN * tokens
 
 

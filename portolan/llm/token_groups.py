@@ -10,8 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portolan.llm import byte_pairs, pieces
-from portolan.llm.secrets import RANKS
+from portolan.llm import pieces
+from portolan.llm.secrets import RANKS, vocabulary
 from portolan.llm.texts import per_text
 from portolan.session import store
 
@@ -19,6 +19,12 @@ MAX_BROADCAST_PAIRS = 2_000_000
 """Most pairs of ids, at about 40 bytes each, that are broadcast; beyond it the join shuffles."""
 
 
+@functools.cache
+def _entries(ranks: str) -> list[bytes]:
+    """The bytes of every token of a byte-level vocabulary."""
+    return [vocabulary(ranks).decode_single_token_bytes(i) for i in range(vocabulary(ranks).n_vocab)]
+
+
 @functools.cache
 def _spelling(model: str) -> list[bytes]:
     """The bytes of every piece of a SentencePiece model."""
@@ -50,14 +56,22 @@ def group_labels(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nd
     return groups[: len(left)], groups[len(left) :]
 
 
+@functools.cache
+def _numerals(count: int) -> list[str]:
+    """The first numbers as text, followed by each mark in turn."""
+    return [f"{i}{mark}" for mark in ",|;" for i in range(count)]
+
+
 def _listed(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> str:
     """Groups as ``a1,a2|b1;a3|b2,b3``: ids ``left`` and ``right`` with their groups ``a`` and ``b``."""
     sides = np.concatenate([2 * a, 2 * b + 1])
     order = np.argsort(sides, kind="stable")
     sides, ids = sides[order], np.concatenate([left, right])[order]
     marks = np.where(sides[1:] == sides[:-1], 0, 1 + sides[:-1] % 2)
-    text = [f"{i}{',|;'[mark]}" for i, mark in zip(ids[:-1].tolist(), marks.tolist())]
-    return "".join([*text, str(ids[-1])])
+    parts = map(_numerals(1 << 16).__getitem__, (marks << 16 | ids[:-1]).tolist()) if ids.max() < 1 << 16 else (
+        f"{i}{',|;'[mark]}" for i, mark in zip(ids[:-1].tolist(), marks.tolist())
+    )
+    return "".join([*parts, str(ids[-1])])
 
 
 def align(text: str, ranks: str, model: str) -> tuple:
@@ -67,11 +81,12 @@ def align(text: str, ranks: str, model: str) -> tuple:
     times are listed once, with their number.
     """
     none = 0, 0, 0, 0, "", [], [], []
-    vocabulary, spelling = byte_pairs.vocabulary(ranks), _spelling(model)
+    if not text:
+        return none
     data = f" {text}".encode()
-    left, right = vocabulary.encode(f" {text}") if text else [], pieces.load(model).encode(text)
-    sides = [vocabulary.transducer.tokens[i] for i in left], [spelling[i] for i in right]
-    if not text or any(b"".join(side) != data for side in sides):
+    left, right = vocabulary(ranks).encode_ordinary(f" {text}"), pieces.load(model).encode(text)
+    sides = list(map(_entries(ranks).__getitem__, left)), list(map(_spelling(model).__getitem__, right))
+    if any(b"".join(side) != data for side in sides):
         return none
     ends = [np.cumsum(np.fromiter(map(len, side), dtype=np.int64, count=len(side))) for side in sides]
     left, right = np.array(left), np.array(right)
