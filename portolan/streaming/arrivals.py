@@ -9,6 +9,7 @@ idempotent per batch (a replayed batch rewrites the same rows).
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,12 +34,13 @@ from portolan.session import materialize
 from portolan.sources.catalog import ARRIVAL_RECORDS, ARRIVALS_FACT, RawInputs, is_folder
 from portolan.plans.incremental import partition_filter
 from portolan.sources.tables import TableSpec, conform, read_table, spec
+from portolan.sources.versions import StoredTables
 
 LATE_FILING = "200 days"
 """How long after an arrival its record may still be filed."""
 
-KEY_BUCKETS = 64
-"""Hash buckets of the streamed arrivals fact; a batch rewrites only touched buckets."""
+MERGED_RUNS = 16
+"""So many runs of changes of one tier are merged into one run of the next."""
 
 
 def read_arrival_stream(
@@ -117,12 +119,45 @@ def _ordered_min(columns: Sequence[str]) -> Column:
     return F.min(F.struct(*parts))
 
 
-STREAMED_FACT = TableSpec(
-    "fact.arrivals_streamed",
-    T.StructType(list(ARRIVALS_FACT.schema.fields) + [T.StructField("bucket", T.IntegerType(), True)]),
-    ("bucket",),
+ARRIVAL_CHANGES = TableSpec(
+    "fact.arrival_changes",
+    T.StructType([*ARRIVALS_FACT.schema.fields, T.StructField("run", T.StringType(), True)]),
+    ("run",),
 )
-"""The arrivals fact plus its id-hash bucket, partitioned by bucket."""
+"""Rows of the arrivals fact as batches brought them, one run per batch or merged batches."""
+
+
+def _first_rows(changes: DataFrame) -> DataFrame:
+    """Per admission id, the row that is first by the fact's ordering."""
+    best = changes.groupBy("immigration_id").agg(_ordered_min(FACT_ORDER_COLUMNS).alias("_best"))
+    return best.select("immigration_id", *[F.col(f"_best.{c}").alias(c) for c in FACT_ORDER_COLUMNS])
+
+
+def log_changes(root: str, batch: DataFrame, batch_id: int, merged_runs: int = MERGED_RUNS) -> None:
+    """Add the rows of one batch to the change log under ``root``, and publish it.
+
+    Earlier files stay untouched.  When ``merged_runs`` runs of a tier have gathered,
+    their first rows are written as one run of the next tier, so a row is rewritten once
+    per tier and readers never meet many runs.  A batch may come again after a stop:
+    repeated rows don't change which one is first.
+    """
+    tables = StoredTables(batch.sparkSession, root)
+    tier, runs = 0, [f"0-{batch_id}"]
+    tables.replace(batch.withColumn("run", F.lit(runs[0])), ARRIVAL_CHANGES, runs)
+    while True:
+        stored = [part.removeprefix("run=") for part in tables.entries[ARRIVAL_CHANGES.name]]
+        runs = [run for run in stored if run.startswith(f"{tier}-")]
+        if len(runs) < merged_runs:
+            break
+        tier += 1
+        merged = _first_rows(tables.read(ARRIVAL_CHANGES).where(F.col("run").isin(runs)))
+        tables.replace(merged.withColumn("run", F.lit(f"{tier}-{batch_id}")), ARRIVAL_CHANGES, runs)
+    tables.publish()
+
+
+def streamed_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The arrivals fact as the change log under ``root`` has it now."""
+    return conform(_first_rows(StoredTables(spark, root).read(ARRIVAL_CHANGES)), ARRIVALS_FACT)
 
 
 def arrival_fact_stream(
@@ -133,13 +168,7 @@ def arrival_fact_stream(
     staged = stage_arrivals(records, codebook)
     in_year = staged.where(F.col("i94yr") == year)
     keyed = lookup_key(clean_residence(in_year, aliases), dimension, "_residence", "origin_country_id")
-    rows = keyed.select(*arrival_fact_columns())
-    best = rows.groupBy("immigration_id").agg(_ordered_min(FACT_ORDER_COLUMNS).alias("_best"))
-    return best.select(
-        "immigration_id",
-        *[F.col(f"_best.{c}").alias(c) for c in FACT_ORDER_COLUMNS],
-        F.pmod(F.xxhash64("immigration_id"), F.lit(KEY_BUCKETS)).cast("int").alias("bucket"),
-    )
+    return _first_rows(keyed.select(*arrival_fact_columns()))
 
 
 def stream_arrival_facts(
@@ -155,17 +184,14 @@ def stream_arrival_facts(
 ) -> DataFrame:
     """Build the arrivals fact from a stream of raw records and return it.
 
-    Updated ids of each micro-batch replace their rows in the stored fact
-    (bucketed by id hash), so the result after the whole stream has been read
-    equals the batch fact whatever the batch split, order or restarts.
+    Each micro-batch adds the rows of its ids to a change log under ``store``.  Of the
+    rows of an id the first by the fact's ordering counts, so the result after the whole
+    stream has been read equals the batch fact whatever the batch split, order or restarts.
     """
     records = read_arrival_stream(spark, source, max_files_per_trigger, file_pattern)
     stream = arrival_fact_stream(records, codebook, dimension, aliases)
-    writer = stream.writeStream.outputMode("update").foreachBatch(
-        _merge_sink(store, STREAMED_FACT, ["immigration_id"], "bucket")
-    )
-    _run(writer, checkpoint)
-    return conform(spark.read.parquet(store), ARRIVALS_FACT)
+    _run(stream.writeStream.outputMode("update").foreachBatch(functools.partial(log_changes, store)), checkpoint)
+    return streamed_arrivals(spark, store)
 
 
 # ------------------------------------------------------- running origin counts
@@ -250,34 +276,39 @@ def _raw_arrivals(raw: RawInputs) -> tuple[str, str | None]:
     return (path, None) if is_folder(raw.spark, path) else tuple(path.rsplit("/", 1))
 
 
-def _stream_paths(spark: SparkSession, raw_root: str, name: str) -> tuple[str, str]:
-    root = f"{warehouse_root(spark, raw_root)}/streams/{name}"
+def _stream_paths(spark: SparkSession, raw_root: str, name: str, root: str | None) -> tuple[str, str]:
+    """Where a stream keeps its table and its progress.
+
+    A ``root`` of the caller outlives the application, so that a later one goes on where
+    this one stopped.  Without it, both lie below the shared folder of this application.
+    """
+    root = f"{root or warehouse_root(spark, raw_root)}/streams/{name}"
     return f"{root}/table", f"{root}/checkpoint"
 
 
-def stream_arrival_facts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
+def stream_arrival_facts_from_raw(spark: SparkSession, raw_root: str, root: str | None = None) -> DataFrame:
     wh = Warehouse.from_raw(spark, raw_root)
     source, pattern = _raw_arrivals(wh.raw)
-    store, checkpoint = _stream_paths(spark, raw_root, "arrival_facts")
+    store, checkpoint = _stream_paths(spark, raw_root, "arrival_facts", root)
     return stream_arrival_facts(
         spark, source, wh.codebook, wh.dimension, wh.aliases, store, checkpoint,
         file_pattern=pattern,
     )
 
 
-def stream_origin_counts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
+def stream_origin_counts_from_raw(spark: SparkSession, raw_root: str, root: str | None = None) -> DataFrame:
     raw = RawInputs(spark, raw_root)
     source, pattern = _raw_arrivals(raw)
-    store, checkpoint = _stream_paths(spark, raw_root, "origin_counts")
+    store, checkpoint = _stream_paths(spark, raw_root, "origin_counts", root)
     return stream_origin_counts(
         spark, source, prepare_codebook(raw.arrival_codes), store, checkpoint, file_pattern=pattern
     )
 
 
-def stream_daily_port_counts_from_raw(spark: SparkSession, raw_root: str) -> DataFrame:
+def stream_daily_port_counts_from_raw(spark: SparkSession, raw_root: str, root: str | None = None) -> DataFrame:
     raw = RawInputs(spark, raw_root)
     source, pattern = _raw_arrivals(raw)
-    store, checkpoint = _stream_paths(spark, raw_root, "daily_port_counts")
+    store, checkpoint = _stream_paths(spark, raw_root, "daily_port_counts", root)
     return stream_daily_port_counts(
         spark, source, prepare_codebook(raw.arrival_codes), store, checkpoint, file_pattern=pattern
     )

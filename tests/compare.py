@@ -8,13 +8,13 @@ import os
 
 import duckdb
 
-from portolan.plans import arrivals, audits, cities, climate, incremental, indicators, sketches, warehouse
+from portolan.plans import arrivals, audits, cities, climate, incremental, indicators, marts, sketches, warehouse
 
 RAW_TABLES = (
     "arrival_records", "arrival_codes", "country_aliases", "gdp_panel", "capital_panel", "press_panel",
     "land_temperatures", "country_temperatures", "city_demographics",
 )
-QUERY_MODULES = (arrivals, cities, climate, indicators, audits, warehouse, incremental, sketches)
+QUERY_MODULES = (arrivals, cities, climate, indicators, audits, warehouse, incremental, sketches, marts)
 
 
 def data_dir(scale: str) -> str:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 import compare
 from portolan.operators.cleaning import prepare_codebook
 from portolan.plans.warehouse import Warehouse
+from portolan.sources.catalog import ARRIVALS_FACT
+from portolan.sources.versions import StoredTables
 from portolan.streaming import arrivals as streams
 
 
@@ -40,6 +42,43 @@ def test_stream_arrival_facts_survives_restart(spark, scratch_dir):
     assert compare.differences([tuple(r) for r in out.collect()], batch) == []
 
 
+def test_change_log_leaves_earlier_files_and_merges_runs(spark, scratch_dir):
+    def batch(*rows):
+        full = [tuple(dict(immigration_id=i, birth_year=year).get(c) for c in ARRIVALS_FACT.columns) for i, year in rows]
+        return spark.createDataFrame(full, ARRIVALS_FACT.schema)
+
+    def files():
+        paths = (os.path.join(folder, name) for folder, _, names in os.walk(f"{scratch_dir}/fact") for name in names)
+        return {path: os.stat(path).st_mtime_ns for path in paths}
+
+    batches = [batch((1, 1980), (2, 1970)), batch((1, 1975)), batch(), batch((2, 1990), (3, None)), batch((3, 2000)), batch((4, 1))]
+    for number, rows in enumerate(batches):
+        before = files()
+        streams.log_changes(scratch_dir, rows, number, merged_runs=2)
+        assert before.items() <= files().items()
+    streams.log_changes(scratch_dir, batches[-1], len(batches) - 1, merged_runs=2)  # comes again after a stop
+    found = {(r.immigration_id, r.birth_year) for r in streams.streamed_arrivals(spark, scratch_dir).collect()}
+    assert found == {(1, 1975), (2, 1970), (3, 2000), (4, 1)}
+    runs = StoredTables(spark, scratch_dir).entries[streams.ARRIVAL_CHANGES.name]
+    assert len(runs) <= 3
+
+
+def test_stream_goes_on_with_files_that_came_after_a_stop(spark, scratch_dir):
+    raw = compare.data_dir("sf0.001")
+    for name in os.listdir(raw):
+        if name != "arrival_records.parquet":
+            os.symlink(f"{raw}/{name}", f"{scratch_dir}/{name}")
+    files = split_raw_arrivals(spark, raw, f"{scratch_dir}/all", 4)
+    source = f"{scratch_dir}/arrival_records.parquet"
+    os.mkdir(source)
+    for half in (files[:2], files[2:]):
+        for name in half:
+            os.link(f"{scratch_dir}/all/{name}", f"{source}/{name}")
+        out = streams.stream_origin_counts_from_raw(spark, scratch_dir, f"{scratch_dir}/kept")
+    expected = Warehouse.from_raw(spark, raw).staged.groupBy("i94res").count().collect()
+    assert compare.differences([tuple(r) for r in out.collect()], [tuple(r) for r in expected]) == []
+
+
 def test_stream_origin_counts_match_batch(spark, scratch_dir):
     raw = compare.data_dir("sf0.001")
     source = f"{scratch_dir}/source"
