@@ -6,6 +6,7 @@ import base64
 import codecs
 import functools
 import hashlib
+import itertools
 import os
 from collections.abc import Iterable, Iterator
 
@@ -139,13 +140,9 @@ class BytePairs:
         are no UTF-8 become U+FFFD.
         """
         tokens, characters = self.transducer.tokens, codecs.getincrementaldecoder("utf-8")("replace")
-        chunk = []
-        for i in ids:
-            chunk.append(tokens[i])
-            if len(chunk) == CHUNK:
-                yield characters.decode(b"".join(chunk))
-                chunk = []
-        yield characters.decode(b"".join(chunk), final=True)
+        for chunk in itertools.batched(ids, CHUNK):
+            yield characters.decode(b"".join(map(tokens.__getitem__, chunk)))
+        yield characters.decode(b"", final=True)
 
 
 @functools.cache
