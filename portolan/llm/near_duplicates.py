@@ -9,12 +9,12 @@ import operator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portolan.llm.components import connected_components
 from portolan.llm.shingles import MULTIPLIER, min_max_sketches, mix, shingle_set, shingle_sets
-from portolan.session import materialize, store
+from portolan.session import broadcast_if_small, materialize, store
 
 PERMUTATIONS = 96
 MISSED = 1e-6
@@ -114,10 +114,14 @@ def _alike(percent: int):
     return F.pandas_udf(alike, "boolean").asNondeterministic()
 
 
+def _small(ids: DataFrame) -> DataFrame:
+    """A list of ids that is broadcast if its size allows, so that joins with it move no other rows."""
+    return broadcast_if_small(ids, MAX_BROADCAST_IDS)
+
+
 def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
     """The texts that are needed, so that joins don't move the others."""
-    ids = store(ids.toDF("id").distinct())
-    return texts.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "id", "left_semi")
+    return texts.join(_small(store(ids.toDF("id").distinct())), "id", "left_semi")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -194,15 +198,20 @@ def near_duplicates(texts: DataFrame, percent: int = 80, permutations: int = PER
     in large groups, if they have changed the common text in the same way.
     """
     texts = texts.toDF("id", "text")
-    sketched = store(texts.select("id", _sketch(percent, permutations)("text").alias("s")).select("id", "s.*"))
+    sketched = store(
+        texts.select("id", F.monotonically_increasing_id().alias("row"), _sketch(percent, permutations)("text").alias("s"))
+        .select("id", "row", "s.*")
+    )
     sets = sketched.filter("id is not null and n_shingles > 0")
-    first = sets.groupBy("same").agg(F.min("id").alias("id"))
-    distinct = sets.join(first, ["same", "id"], "left_semi").dropDuplicates(["same", "id"])
+    first = store(sets.groupBy("same").agg(F.min(F.struct("id", "row")).alias("first")).select("same", "first.*"))
     sketch = F.struct(F.col("n_shingles").alias("n"), *_packed(permutations)).alias("sketch")
-    sketches = store(distinct.select("id", sketch))
-    bands = sets.join(first, ["same", "id"], "left_semi").select("id", F.explode("bands").alias("band")).distinct()
-    sizes = bands.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = store(bands.join(sizes, "band"))
+    copies = store(sets.select("row").join(first.select("row"), "row", "left_anti"))
+    distinct = sets.join(_small(copies), "row", "left_anti")
+    # A band is shuffled once, with nothing but a row number: most bands belong to one text and go no further.
+    sizes = F.count("*").over(Window.partitionBy("band"))
+    repeated = distinct.select("row", F.explode("bands").alias("band")).withColumn("size", sizes).filter("size > 1")
+    shared = store(store(repeated).join(first.select("row", "id"), "row").select("id", "band", "size"))
+    sketches = store(distinct.join(_small(shared.select("id").distinct()), "id", "left_semi").select("id", sketch))
     fame = shared.groupBy("id").agg(F.sum("size").alias("fame"))
     hubs = shared.join(fame, "id").groupBy("band").agg(F.max(F.struct("fame", "id")).alias("hub"))
     stars = materialize(
@@ -245,7 +254,7 @@ def near_duplicates(texts: DataFrame, percent: int = 80, permutations: int = PER
         components = connected_components(links.union(more))
 
     classes = (
-        first.join(components.withColumnRenamed("node", "id"), "id", "left")
+        first.drop("row").join(components.withColumnRenamed("node", "id"), "id", "left")
         .select("same", F.coalesce("component", "id").alias("component"))
     )
     return sketched.join(classes, "same", "left").select(

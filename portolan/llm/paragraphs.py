@@ -9,13 +9,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portolan.llm.near_duplicates import near_duplicates
+from portolan.llm.near_duplicates import MAX_BROADCAST_IDS, near_duplicates
 from portolan.llm.shingles import MULTIPLIER, mix, window_hashes
 from portolan.llm.texts import per_text
-from portolan.session import materialize
+from portolan.session import broadcast_if_small, store
 
 MIN_WORDS = 20
 """Shorter paragraphs (headings, sign-offs) repeat by chance and stay."""
+SHORT_TEXT = 32
+"""Permutations for paragraphs: their bands still find all pairs as surely as those of long signatures."""
 ANCHOR_WORDS = 25
 RUN_WORDS = 2 * ANCHOR_WORDS
 """Equal runs of so many words are found wherever they lie."""
@@ -51,7 +53,7 @@ def repeated_paragraphs(documents: DataFrame, percent: int = 80, min_words: int
     """
     found = documents.filter("doc_id is not null").select("doc_id", _paragraphs(min_words)("text").alias("p"))
     paragraphs = found.select("doc_id", F.inline("p.found")).select(F.struct("doc_id", "line", "last").alias("id"), "text")
-    grouped = materialize(near_duplicates(paragraphs, percent).select("id", "component"))
+    grouped = store(near_duplicates(paragraphs, percent, SHORT_TEXT).select("id", "component"))
     shared = grouped.filter("id != component").select("component").distinct()
     lines = grouped.join(shared, "component", "left_semi").withColumn("line", F.explode(F.sequence("id.line", "id.last")))
     removed = F.col("id") != F.col("component")
@@ -131,11 +133,15 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     Only runs around anchors that occur twice are compared in full, each with its first
     occurrence, so the cost grows with the text and not with the square of its copies.
     """
-    keyed = documents.filter("doc_id is not null and text is not null").select(
-        F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key"), "text"
+    documents = documents.filter("doc_id is not null and text is not null")
+    repeated_ids = store(documents.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1"))
+    # Only texts that share an id are told apart by a hash: it would fill half of every row that is shuffled.
+    version = F.when(F.col("rows").isNotNull(), F.xxhash64("text")).otherwise(0).alias("version")
+    keyed = documents.join(broadcast_if_small(repeated_ids, MAX_BROADCAST_IDS), "doc_id", "left").select(
+        F.struct("doc_id", version).alias("key"), "text"
     )
     schema = "hashes array<long>, places array<int>, starts array<int>"
-    marked = materialize(keyed.select("key", per_text(_anchors, schema)("text").alias("m")).select("key", "m.*"))
+    marked = store(keyed.select("key", per_text(_anchors, schema)("text").alias("m")).select("key", "m.*"))
 
     def repeated(rows: DataFrame, by: str) -> DataFrame:
         at, same = F.struct("key", "place"), Window.partitionBy(by)
@@ -179,7 +185,7 @@ def all_repeats(documents: DataFrame) -> DataFrame:
 
     ``begin`` and ``end`` are null where all of the line is meant.
     """
-    near = materialize(repeated_paragraphs(documents))
+    near = store(repeated_paragraphs(documents))
     whole = near.groupBy("doc_id", "paragraph").agg(F.max("removed").alias("gone"))
     runs = repeated_runs(documents).join(whole, ["doc_id", "paragraph"], "left").filter("gone is null or (removed and not gone)")
     return near.unionByName(runs.drop("gone"), allowMissingColumns=True)

@@ -10,9 +10,11 @@ from portolan.llm.chats import chat_digests, fold_events, formatted_text, read_t
 from portolan.llm.decontamination import mark_contamination
 from portolan.llm.fixity import audit_replicas
 from portolan.llm.main_text import extract_main_text
+from portolan.llm import near_duplicates as near_duplicates_module
 from portolan.llm.near_duplicates import near_duplicates
 from portolan.llm.paragraphs import all_repeats, repeated_paragraphs, repeated_runs
 from portolan.llm.shards import assign_shards
+from portolan.session import store
 
 DOCS = "doc_id long, text string"
 
@@ -238,3 +240,11 @@ def test_large_families_of_edited_copies_equal_brute_force(spark):
     found = near_duplicates(spark.createDataFrame(rows, DOCS), 85).collect()
     assert len(set(label)) > 1
     assert {r["id"]: r["component"] for r in found} == dict(enumerate(label))
+
+
+def test_bands_are_shuffled_once_and_narrow(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(near_duplicates_module, "store", lambda df: stored.append(df) or store(df))
+    near_duplicates(spark.createDataFrame([(1, "a b c d e f g"), (2, "a b c d e f g h")], DOCS))
+    shared = [df for df in stored if df.columns == ["row", "band", "size"]]
+    assert len(shared) == 1 and shared[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
