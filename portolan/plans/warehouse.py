@@ -210,8 +210,12 @@ def eligible_arrivals(staged: DataFrame, dimension: DataFrame, aliases: DataFram
 
 def keep_first_arrival(rows: DataFrame) -> DataFrame:
     """One row per ``immigration_id``: the first by the other fact columns in
-    output order, ascending, NULLs last."""
-    return first_per_key(rows, ["immigration_id"], ascending_nulls_last(FACT_ORDER_COLUMNS))
+    output order, ascending, NULLs last.
+
+    Few ids repeat, so the rows are dealt by id before they are sorted: no task sorts
+    a whole input file.
+    """
+    return first_per_key(rows.repartition("immigration_id"), ["immigration_id"], ascending_nulls_last(FACT_ORDER_COLUMNS))
 
 
 def load_arrival_facts(
