@@ -608,16 +608,31 @@ def publish_release(raw: RawInputs, root: str, year: int = FACT_YEAR, newest_mon
     return tables.publish()
 
 
+def row_digests(rows: DataFrame) -> DataFrame:
+    """Two 64-bit hashes of each row over all its columns, the second in reverse order.
+
+    Hashing passes over NULLs, so the columns that are NULL are hashed too.
+    """
+    columns = [F.col(c) for c in rows.columns]
+    nulls = [column.isNull() for column in columns]
+    return rows.select(
+        F.xxhash64(*nulls, *columns).alias("_digest"), F.xxhash64(*columns[::-1], *nulls).alias("_other_digest")
+    )
+
+
 def compare_releases(spark: SparkSession, root: str, previous: int, current: int) -> DataFrame:
     """Per table, its rows in two versions of a warehouse and how many came and went.
 
     Rows are compared in all columns, NULL equal to NULL; repeated rows count each time.
+    A 128-bit digest of all columns stands for a row, so that whole rows are not shuffled.
     """
     before, after = StoredTables(spark, root, previous), StoredTables(spark, root, current)
     changes = []
     for table in WAREHOUSE_TABLES:
-        signed = before.read(table).withColumn("_old", F.lit(1)).unionByName(after.read(table).withColumn("_old", F.lit(0)))
-        rows = signed.groupBy(*table.columns).agg(F.sum("_old").alias("old"), F.sum(1 - F.col("_old")).alias("new"))
+        signed = row_digests(before.read(table)).withColumn("_old", F.lit(1)).unionByName(
+            row_digests(after.read(table)).withColumn("_old", F.lit(0))
+        )
+        rows = signed.groupBy("_digest", "_other_digest").agg(F.sum("_old").alias("old"), F.sum(1 - F.col("_old")).alias("new"))
         sums = {
             "previous_rows": F.col("old"),
             "current_rows": F.col("new"),

@@ -1,6 +1,6 @@
 """Large arrival tables: what one task must hold, and how often rows are moved."""
 
-from portolan.plans.warehouse import keep_first_arrival
+from portolan.plans.warehouse import keep_first_arrival, row_digests
 from portolan.sources.catalog import ARRIVALS_FACT
 
 
@@ -16,3 +16,8 @@ def before_first_exchange(df):
 def test_first_arrivals_are_not_sorted_by_input_file(spark):
     first = keep_first_arrival(spark.createDataFrame([], ARRIVALS_FACT.schema).union(spark.createDataFrame([], ARRIVALS_FACT.schema)))
     assert "Sort" in plan(first) and "Sort" not in before_first_exchange(first)
+
+
+def test_row_digests_tell_nulls_apart(spark):
+    rows = [("a", None), (None, "a"), (None, None), ("", "a"), ("a", ""), ("ab", "c"), ("a", "bc"), ("a", None)]
+    assert row_digests(spark.createDataFrame(rows, "x string, y string")).distinct().count() == 7
