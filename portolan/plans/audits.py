@@ -9,7 +9,7 @@ from __future__ import annotations
 import functools
 import operator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -169,20 +169,23 @@ def profile_arrival_nulls(records: DataFrame) -> DataFrame:
 def duplicate_arrival_ids(records: DataFrame) -> DataFrame:
     """Raw ids that occur more than once, with how their copies differ.
 
-    Exact copies collapse first (a partial aggregate), so an id copied many
-    times reaches the per-id step as a handful of distinct rows.
+    Rows are dealt by id once, and those whose id is unique are left out.  Exact copies
+    then collapse, and months, years and ids are counted without moving a row again.
     """
     all_cols = ARRIVAL_RECORDS.columns
-    distinct_rows = records.select(*all_cols).groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_n"))
-    per_id = distinct_rows.where(F.col("cicid").isNotNull()).groupBy("cicid").agg(
+    with_id = records.select(*all_cols).where(F.col("cicid").isNotNull()).repartition("cicid")
+    copies = F.count(F.lit(1)).over(Window.partitionBy("cicid"))
+    distinct_rows = with_id.withColumn("_copies", copies).where("_copies > 1").groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_n"))
+    totals = F.sum("_n").alias("_n"), F.sum("_rows").alias("_rows")
+    per_month = distinct_rows.groupBy("cicid", "i94yr", "i94mon").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_rows"))
+    per_year = per_month.groupBy("cicid", "i94yr").agg(*totals, F.count("i94mon").alias("_months"))
+    per_id = per_year.groupBy("cicid").agg(
         F.sum("_n").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_distinct("i94yr").alias("years"),
-        F.count_distinct("i94yr", "i94mon").alias("months"),
-    )
-    return per_id.where(F.col("row_count") > 1).select(
-        "cicid", F.col("row_count").cast("bigint"), "distinct_rows", "years", "months"
+        F.sum("_rows").alias("distinct_rows"),
+        F.count("i94yr").alias("years"),
+        F.coalesce(F.sum(F.when(F.col("i94yr").isNotNull(), F.col("_months"))), F.lit(0)).alias("months"),
     )
+    return per_id.select("cicid", F.col("row_count").cast("bigint"), "distinct_rows", "years", "months")
 
 
 def codebook_coverage(records: DataFrame, codes: DataFrame) -> DataFrame:

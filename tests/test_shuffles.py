@@ -1,7 +1,9 @@
 """Large arrival tables: what one task must hold, and how often rows are moved."""
 
+from portolan.plans.audits import duplicate_arrival_ids
 from portolan.plans.warehouse import keep_first_arrival, row_digests
-from portolan.sources.catalog import ARRIVALS_FACT
+from portolan.sources.catalog import ARRIVAL_RECORDS, ARRIVALS_FACT
+from rawdata import arrival
 
 
 def plan(df):
@@ -13,11 +15,22 @@ def before_first_exchange(df):
     return plan(df).rsplit("Exchange", 1)[1]
 
 
+def raw_arrivals(spark, rows):
+    return spark.createDataFrame([tuple(r.get(c) for c in ARRIVAL_RECORDS.columns) for r in rows], ARRIVAL_RECORDS.schema)
+
+
 def test_first_arrivals_are_not_sorted_by_input_file(spark):
     first = keep_first_arrival(spark.createDataFrame([], ARRIVALS_FACT.schema).union(spark.createDataFrame([], ARRIVALS_FACT.schema)))
     assert "Sort" in plan(first) and "Sort" not in before_first_exchange(first)
 
 
+def test_duplicate_ids_move_rows_once(spark):
+    rows = [arrival(1), arrival(1), arrival(1, i94mon=5.0), arrival(1, i94yr=None), arrival(2), arrival(3, i94mon=None), arrival(3)]
+    found = duplicate_arrival_ids(raw_arrivals(spark, rows))
+    assert sorted(map(tuple, found.collect())) == [(1, 4, 3, 1, 2), (3, 2, 2, 1, 1)]
+    assert plan(duplicate_arrival_ids(raw_arrivals(spark, rows))).count("Exchange") == 1
+
+
 def test_row_digests_tell_nulls_apart(spark):
     rows = [("a", None), (None, "a"), (None, None), ("", "a"), ("a", ""), ("ab", "c"), ("a", "bc"), ("a", None)]
     assert row_digests(spark.createDataFrame(rows, "x string, y string")).distinct().count() == 7
