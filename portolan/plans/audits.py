@@ -142,8 +142,10 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     Cells are stacked as (column, value) and counted per value first, so a
     value repeated across many rows collapses in each task before the shuffle.
+    Rows are dealt to tasks of moderate size before that: a task holds every
+    distinct value it meets, and a whole input file can have very many.
     """
-    stacked = df.select(
+    stacked = df.repartition(F.xxhash64(*df.columns)).select(
         F.explode(
             F.array(
                 *[

@@ -1,6 +1,6 @@
 """Large arrival tables: what one task must hold, and how often rows are moved."""
 
-from portolan.plans.audits import duplicate_arrival_ids
+from portolan.plans.audits import duplicate_arrival_ids, profile_arrival_nulls
 from portolan.plans.warehouse import keep_first_arrival, row_digests
 from portolan.sources.catalog import ARRIVAL_RECORDS, ARRIVALS_FACT
 from rawdata import arrival
@@ -31,6 +31,10 @@ def test_duplicate_ids_move_rows_once(spark):
     assert plan(duplicate_arrival_ids(raw_arrivals(spark, rows))).count("Exchange") == 1
 
 
+def test_profile_counts_values_in_moderate_tasks(spark):
+    assert "Aggregate" not in before_first_exchange(profile_arrival_nulls(raw_arrivals(spark, [arrival(1)])))
+
+
 def test_row_digests_tell_nulls_apart(spark):
     rows = [("a", None), (None, "a"), (None, None), ("", "a"), ("a", ""), ("ab", "c"), ("a", "bc"), ("a", None)]
     assert row_digests(spark.createDataFrame(rows, "x string, y string")).distinct().count() == 7
