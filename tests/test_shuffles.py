@@ -1,8 +1,10 @@
 """Large arrival tables: what one task must hold, and how often rows are moved."""
 
 from portolan.plans.audits import duplicate_arrival_ids, profile_arrival_nulls
+from portolan.plans.incremental import UPSERT_TABLE, merge_arrivals
 from portolan.plans.warehouse import keep_first_arrival, row_digests
 from portolan.sources.catalog import ARRIVAL_RECORDS, ARRIVALS_FACT
+from portolan.sources.versions import StoredTables
 from rawdata import arrival
 
 
@@ -38,3 +40,17 @@ def test_profile_counts_values_in_moderate_tasks(spark):
 def test_row_digests_tell_nulls_apart(spark):
     rows = [("a", None), (None, "a"), (None, None), ("", "a"), ("a", ""), ("ab", "c"), ("a", "bc"), ("a", None)]
     assert row_digests(spark.createDataFrame(rows, "x string, y string")).distinct().count() == 7
+
+
+def test_merging_moves_only_replaced_ids(spark, scratch_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large batches
+    tables = StoredTables(session, scratch_dir)
+    batch = session.range(3).selectExpr(
+        *(f"cast({'id' if f.name == 'immigration_id' else 'null'} as {f.dataType.simpleString()}) as {f.name}" for f in UPSERT_TABLE.schema)
+    )
+    merge_arrivals(tables, batch)
+    merged = []
+    monkeypatch.setattr(tables, "replace", lambda df, table, values: merged.append(df))
+    merge_arrivals(tables, batch.where("immigration_id > 0"))
+    assert merged[0].count() == 3 and plan(merged[0]).count("Exchange hashpartitioning") == 1
