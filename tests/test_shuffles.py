@@ -1,11 +1,12 @@
 """Large arrival tables: what one task must hold, and how often rows are moved."""
 
+from portolan.plans import incremental
 from portolan.plans.audits import duplicate_arrival_ids, profile_arrival_nulls
 from portolan.plans.incremental import UPSERT_TABLE, merge_arrivals
 from portolan.plans.warehouse import keep_first_arrival, row_digests
-from portolan.sources.catalog import ARRIVAL_RECORDS, ARRIVALS_FACT
+from portolan.sources.catalog import ARRIVAL_RECORDS, ARRIVALS_FACT, RawInputs
 from portolan.sources.versions import StoredTables
-from rawdata import arrival
+from rawdata import CODES, arrival, write_raw
 
 
 def plan(df):
@@ -54,3 +55,14 @@ def test_merging_moves_only_replaced_ids(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(tables, "replace", lambda df, table, values: merged.append(df))
     merge_arrivals(tables, batch.where("immigration_id > 0"))
     assert merged[0].count() == 3 and plan(merged[0]).count("Exchange hashpartitioning") == 1
+
+
+def test_filing_days_are_merged_without_another_shuffle(spark, scratch_dir, monkeypatch):
+    raw = RawInputs(spark, write_raw(spark, scratch_dir, {
+        "arrival_records": [arrival(1, gender="M"), arrival(1, dtadfile="20160403"), arrival(2)], "arrival_codes": CODES,
+    }))
+    merged = []
+    monkeypatch.setattr(incremental, "merge_arrivals", lambda tables, batch: merged.append(batch))
+    incremental.run_daily_load(raw, f"{scratch_dir}/daily", days_per_batch=2)
+    assert sorted((r.immigration_id, r.gender) for r in merged[0].collect()) == [(1, "F"), (2, "F")]
+    assert "Exchange" not in plan(merged[0])
