@@ -131,53 +131,71 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return joined.withColumn("alike", _alike(percent)("left", "right")).filter("alike").select("a", "b")
 
 
-def _differences(texts: pd.Series, hubs: pd.Series) -> pd.DataFrame:
-    shingles = functools.lru_cache(maxsize=8)(shingle_set)  # texts of one hub come in a row
-    found = []
-    for text, hub in zip(texts, hubs):
-        own, other = shingle_set(text), shingles(hub)
-        added = np.setdiff1d(own, other, assume_unique=True).view(np.int64)
-        missing = np.setdiff1d(other, own, assume_unique=True).view(np.int64)
-        found.append((len(own), len(other), added, missing))
-    return pd.DataFrame(found, columns=["n", "n_hub", "added", "missing"])
-
-
-def _close_differences(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """All pairs in groups around a ``hub`` that may be linked, found by what both have changed in the hub.
-
-    Linked sets of n and m members differ in at most (n + m) * (1 - t) / (1 + t) of them,
-    the limit.  If x is not linked to the hub, x and y can only stay within their limit if
-    over half of what y has changed was changed in the same way by x.  So they have a
-    shingle in common that the hub lacks.  The only exception are pairs with a y that is
-    shorter than the hub by as much as x differs from it beyond the limit; these lack a
-    shingle of the hub together.  Independent changes of one text thus never meet, however
-    many copies it has.
+def _close_changes(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All pairs in groups around a ``hub`` that may be linked, found by unusual changes they have in common.
+
+    The shingles that over half of a group has are its usual ones.  They need not be a text
+    of their own, so what only the hub has changed doesn't bring all others together.
+    Linked sets of n and m members differ in at most (n + m) * (1 - t) / (1 + t) of them.
+    The ``excess`` of a text is its number of changes to the usual shingles, less its own
+    part of this limit; two texts are linked for certain if their excesses add up to 0 or
+    less.  That holds for all pairs that are not linked through the centre, the text with
+    the least excess, only if one of them is far: its excess is too large for the centre.
+    Such a pair must have made half the sum of their excesses as equal changes.
+
+    Texts meet by their rarest equal change.  All others that can be equal are as common or
+    more so, and shingles nobody else has added don't count, so independent changes of one
+    text hardly ever meet, however many copies it has.
     """
-    schema = "n long, n_hub long, added array<long>, missing array<long>"
-    compare = F.pandas_udf(_differences, schema).asNondeterministic()
-    texts = _texts_of(groups.select("hub").union(groups.select("id")), texts)
-    changed = materialize(
-        groups.join(texts.toDF("hub", "hub_text"), "hub").join(texts.toDF("id", "text"), "id")
-        .dropDuplicates(["hub", "id"])
-        .select("hub", "id", "component", compare("text", "hub_text").alias("d"))
-        .select("hub", "id", "component", "d.*")
-        .withColumn("changes", F.size("added") + F.size("missing"))
-        .withColumn("far", (100 + percent) * F.col("changes") > (100 - percent) * (F.col("n") + F.col("n_hub")))
+    more, less = 100 + percent, 100 - percent
+    shingles = F.pandas_udf(lambda texts: texts.map(lambda text: shingle_set(text).view(np.int64)), "array<long>")
+    needed = _texts_of(groups.select("id"), texts).repartition("id").dropDuplicates(["id", "text"])
+    sets = store(groups.join(needed, "id").select("hub", "id", "component", shingles("text").alias("shingles")))
+    counts = store(
+        sets.select("hub", F.explode("shingles").alias("shingle")).groupBy("hub", "shingle").count().filter("count > 1")
     )
-
-    def sharing(shingles: str, left: Column, right: Column, within: Column) -> DataFrame:
-        fields = ("id", "component", "n", "n_hub", "changes", "far")
-        rows = changed.select("hub", F.explode(shingles).alias("shingle"), F.struct(*fields).alias("of"))
-        x, y = rows.filter(left).withColumnRenamed("of", "x"), rows.filter(right).withColumnRenamed("of", "y")
-        return x.join(y, ["hub", "shingle"]).filter(F.expr("x.component != y.component")).filter(within)
-
-    near = _near_size(percent, "x", "y")
-    limit = (100 - percent) / (100 + percent) * (F.col("x.n") + F.col("y.n"))
-    shorter = F.col("y.n_hub") - F.col("y.n") >= F.col("x.changes") - limit - 1e-6
-    both = sharing("added", F.col("of.far"), F.lit(True), near).union(
-        sharing("missing", F.col("of.far"), F.col("of.n") < F.col("of.n_hub"), near & shorter)
+    sizes = sets.groupBy("hub").agg(F.count("*").alias("size"))
+    usual = store(
+        counts.join(sizes, "hub").filter("2 * count > size").groupBy("hub").agg(F.collect_list("shingle").alias("usual"))
+    )
+    changed = store(
+        sets.join(usual, "hub", "left")
+        .withColumn("usual", F.coalesce("usual", F.array().cast("array<long>")))
+        .select(
+            "hub", "id", "component", F.monotonically_increasing_id().alias("row"), F.size("shingles").alias("n"),
+            F.array_except("shingles", "usual").alias("added"),
+            F.array_sort(F.array_except("usual", "shingles")).alias("missing"),
+        )
+        .withColumn("excess", more * (F.size("added") + F.size("missing")) - less * F.col("n"))
+    )
+    centres = store(changed.groupBy("hub").agg(F.min(F.struct("excess", "id", "component")).alias("centre")))
+    placed = changed.join(centres, "hub").withColumn("far", F.expr("excess + centre.excess > 0"))
+    central = placed.filter("not far and component != centre.component").select("id", F.col("centre.id").alias("other"))
+
+    # How many equal changes two texts can have from this one on: added ones by falling rarity, then missing ones.
+    of = F.struct("id", "component", "n", "excess", "far", F.col("centre.excess").alias("least")).alias("of")
+    commonest = Window.partitionBy("row").orderBy(F.desc("count"), "shingle")
+    added = (
+        placed.select("hub", "row", of, F.size("missing").alias("missing_left"), F.explode("added").alias("shingle"))
+        .join(counts, ["hub", "shingle"])
+        .select("hub", "shingle", "of", F.row_number().over(commonest).alias("added_left"), "missing_left")
+    )
+    missing = placed.select("hub", of, F.size("missing").alias("size"), F.posexplode("missing").alias("at", "shingle")).select(
+        "hub", "shingle", "of", F.lit(0).alias("added_left"), (F.col("size") - F.col("at")).alias("missing_left")
+    )
+    changes = store(added.union(missing).select("hub", "shingle", "of.*", "added_left", "missing_left"))
+    room = 2 * more * (F.col("added_left") + F.col("missing_left"))
+    of = F.struct("id", "component", "n", "excess", "far", "added_left", "missing_left")
+    x = changes.filter(F.col("far") & (room >= F.col("excess") + F.col("least"))).select("hub", "shingle", of.alias("x"))
+    y = changes.filter(room > F.col("excess") - F.col("least")).select("hub", "shingle", of.alias("y"))
+    equal = F.least("x.added_left", "y.added_left") + F.least("x.missing_left", "y.missing_left")
+    meeting = (
+        x.join(y, ["hub", "shingle"])
+        .filter(F.expr("x.component != y.component and (x.id < y.id or not y.far)"))
+        .filter(_near_size(percent, "x", "y") & (2 * more * equal >= F.col("x.excess") + F.col("y.excess")))
+        .select("x.id", F.col("y.id").alias("other"))
     )
-    return both.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    return central.union(meeting).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
 
 
 def near_duplicates(texts: DataFrame, percent: int = 80, permutations: int = PERMUTATIONS) -> DataFrame:
@@ -248,7 +266,7 @@ def near_duplicates(texts: DataFrame, percent: int = 80, permutations: int = PER
         .select("a", "b")
     )
     large = store(groups.join(sizes.filter(F.col("size") > SMALL_GROUP), "hub", "left_semi"))
-    rest = compared.union(_close_differences(large, texts, percent)).distinct().join(stars, ["a", "b"], "left_anti")
+    rest = compared.union(_close_changes(large, texts, percent)).distinct().join(stars, ["a", "b"], "left_anti")
     more = materialize(_confirmed(materialize(rest), texts, percent))
     if not more.isEmpty():
         components = connected_components(links.union(more))

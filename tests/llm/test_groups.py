@@ -248,3 +248,21 @@ def test_bands_are_shuffled_once_and_narrow(spark, monkeypatch):
     near_duplicates(spark.createDataFrame([(1, "a b c d e f g"), (2, "a b c d e f g h")], DOCS))
     shared = [df for df in stored if df.columns == ["row", "band", "size"]]
     assert len(shared) == 1 and shared[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_changes_of_a_hub_alone_bring_no_texts_together(spark):
+    random, base = Random(3), [f"w{i}" for i in range(150)]
+
+    def edited(number, places):
+        return " ".join(f"new{number}x{i}" if i in places else word for i, word in enumerate(base))
+
+    # All but the hub have the words that it changed, and differ too much from each other to be linked.
+    family = [(0, edited(0, {40, 90}))] + [(i, edited(i, set(random.sample(range(150), 7)))) for i in range(1, 120)]
+    twin = family[7][1].replace("w149", "end")
+    texts = spark.createDataFrame([*family, (500, twin)], "id long, text string")
+    groups = texts.selectExpr("0L as hub", "id", "id as component")
+    pairs = {tuple(row) for row in near_duplicates_module._close_changes(groups, texts, 85).collect()}
+    sets = {i: shingles(text) for i, text in [*family, (500, twin)]}
+    linked = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert (7, 500) in linked and linked <= pairs
+    assert len(pairs) < len(family)
