@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm.decontamination import mark_contamination
-from portolan.llm.near_duplicates import near_duplicates
+from portolan.llm.near_duplicates import MAX_BROADCAST_IDS, near_duplicates
 from portolan.llm.pieces import MODEL, encode_texts
 from portolan.llm.quality import passes, quality_ledger
 from portolan.llm.secrets import RANKS, scan_secrets
-from portolan.session import shared_dir
+from portolan.session import broadcast_if_small, shared_dir, store
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,11 +34,14 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     version = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
     keyed = docs.withColumn("version", version)
     groups = near_duplicates(keyed.select("version", "text"))
-    removed = groups.filter("id != component").select(F.col("id").alias("version")).distinct()
-    kept = keyed.join(removed, "version", "left_anti")
-    repeated = keyed.groupBy("version").count().filter("version is not null and count > 1").select("version")
-    once = kept.join(repeated, "version", "left_semi").dropDuplicates(["version"])
-    return kept.join(repeated, "version", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    removed = store(groups.filter("id != component").select(F.col("id").alias("version")).distinct())
+    repeated = store(keyed.groupBy("version").count().filter("version is not null and count > 1").select("version"))
+    # Lists of versions are broadcast if their size allows, so that whole documents stay where they are.
+    removed, repeated = (broadcast_if_small(versions, MAX_BROADCAST_IDS) for versions in (removed, repeated))
+    single = keyed.join(repeated, "version", "left_anti")
+    once = keyed.join(repeated, "version", "left_semi").dropDuplicates(["version"])
+    kept = [rows.join(removed, "version", "left_anti").select(docs.columns) for rows in (single, once)]
+    return kept[0].union(kept[1])
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -266,3 +266,10 @@ def test_changes_of_a_hub_alone_bring_no_texts_together(spark):
     linked = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
     assert (7, 500) in linked and linked <= pairs
     assert len(pairs) < len(family)
+
+
+def test_whole_documents_are_not_shuffled_to_remove_copies(spark):
+    rows = [(i, f"text {i} " + " ".join(f"w{i // 2}x{j}" for j in range(60))) for i in range(40)] + [(None, "a b")]
+    plan = near_dedup(spark, spark.createDataFrame([*rows, rows[1]], DOCS), "")
+    assert {row["doc_id"] for row in plan.collect()} == {None, *range(0, 40, 2)}
+    assert "SortMergeJoin" not in plan._jdf.queryExecution().executedPlan().toString()
