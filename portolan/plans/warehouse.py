@@ -318,6 +318,9 @@ def load_country_temperature_facts(
     Only then are quotes stripped and aliases applied, so a country and its
     alias spelling can both keep a row for one date.  Identical rows collapse
     and unknown names are dropped.
+
+    Few readings repeat, so they are dealt by date and name before they are sorted: no
+    task sorts a whole input file.
     """
     base = readings.select(
         "dt",
@@ -326,7 +329,7 @@ def load_country_temperature_facts(
         text_to_float("AverageTemperatureUncertainty").alias("_uncertainty"),
     ).where(F.col("_reading").isNotNull())
     firsts = first_per_key(
-        base, ["dt", "_name"], [F.col("_reading").asc(), F.col("_uncertainty").asc_nulls_last()]
+        base.repartition("dt", "_name"), ["dt", "_name"], [F.col("_reading").asc(), F.col("_uncertainty").asc_nulls_last()]
     )
     renamed = apply_aliases(firsts.withColumn("_name", strip_quotes("_name")), "_name", aliases).distinct()
     keyed = lookup_key(renamed, dimension, "_name", "country_id")

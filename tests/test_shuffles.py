@@ -1,9 +1,12 @@
 """Large arrival tables: what one task must hold, and how often rows are moved."""
 
+from pyspark.sql import functions as F
+
+from portolan.operators.cleaning import prepare_aliases
 from portolan.plans import incremental
 from portolan.plans.audits import duplicate_arrival_ids, profile_arrival_nulls
 from portolan.plans.incremental import UPSERT_TABLE, merge_arrivals
-from portolan.plans.warehouse import keep_first_arrival, row_digests
+from portolan.plans.warehouse import keep_first_arrival, load_country_temperature_facts, row_digests
 from portolan.sources.catalog import ARRIVAL_RECORDS, ARRIVALS_FACT, RawInputs
 from portolan.sources.versions import StoredTables
 from rawdata import CODES, arrival, write_raw
@@ -27,6 +30,18 @@ def test_first_arrivals_are_not_sorted_by_input_file(spark):
     assert "Sort" in plan(first) and "Sort" not in before_first_exchange(first)
 
 
+def test_temperature_readings_are_not_sorted_by_input_file(spark):
+    readings = spark.createDataFrame(
+        [("2000-01-01", "2.5", "1", "Peru"), ("2000-01-01", "1.5", None, " peru"), ("2000-02-01", "x", "1", "Peru")],
+        "dt string, AverageTemperature string, AverageTemperatureUncertainty string, Country string",
+    )
+    dimension = F.broadcast(spark.createDataFrame([(1, "PERU")], "country_id int, country_name string"))
+    aliases = prepare_aliases(spark.createDataFrame([], "variant string, canonical string"))
+    facts = load_country_temperature_facts(readings, dimension, aliases)
+    assert [(str(r.date), r.avg_temperature) for r in facts.collect()] == [("2000-01-01", 1.5)]
+    assert "WindowGroupLimit" not in plan(facts).rsplit("REPARTITION_BY_COL", 1)[1]
+
+
 def test_duplicate_ids_move_rows_once(spark):
     rows = [arrival(1), arrival(1), arrival(1, i94mon=5.0), arrival(1, i94yr=None), arrival(2), arrival(3, i94mon=None), arrival(3)]
     found = duplicate_arrival_ids(raw_arrivals(spark, rows))
