@@ -134,7 +134,7 @@ def _first_rows(changes: DataFrame) -> DataFrame:
 
 
 def log_changes(root: str, batch: DataFrame, batch_id: int, merged_runs: int = MERGED_RUNS) -> None:
-    """Add the rows of one batch to the change log under ``root``, and publish it.
+    """Add the rows of one batch, one per id, to the change log under ``root``, and publish it.
 
     Earlier files stay untouched.  When ``merged_runs`` runs of a tier have gathered,
     their first rows are written as one run of the next tier, so a row is rewritten once
@@ -156,8 +156,14 @@ def log_changes(root: str, batch: DataFrame, batch_id: int, merged_runs: int = M
 
 
 def streamed_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """The arrivals fact as the change log under ``root`` has it now."""
-    return conform(_first_rows(StoredTables(spark, root).read(ARRIVAL_CHANGES)), ARRIVALS_FACT)
+    """The arrivals fact as the change log under ``root`` has it now.
+
+    A run holds an id once, so a single run is read as it is.
+    """
+    tables = StoredTables(spark, root)
+    changes = tables.read(ARRIVAL_CHANGES)
+    several = len(tables.entries[ARRIVAL_CHANGES.name]) > 1
+    return conform(_first_rows(changes) if several else changes, ARRIVALS_FACT)
 
 
 def arrival_fact_stream(

@@ -63,6 +63,18 @@ def test_change_log_leaves_earlier_files_and_merges_runs(spark, scratch_dir):
     assert len(runs) <= 3
 
 
+def test_a_single_run_is_read_without_a_shuffle(spark, scratch_dir):
+    row = F.lit(None)
+    batch = spark.range(3).select(*(
+        (F.col("id") if f.name == "immigration_id" else row).cast(f.dataType).alias(f.name) for f in ARRIVALS_FACT.schema
+    ))
+    for number, moved in enumerate((False, True)):
+        streams.log_changes(scratch_dir, batch, number)
+        found = streams.streamed_arrivals(spark, scratch_dir)
+        assert ("Exchange" in found._jdf.queryExecution().executedPlan().toString()) == moved
+        assert sorted(r.immigration_id for r in found.collect()) == [0, 1, 2]
+
+
 def test_stream_goes_on_with_files_that_came_after_a_stop(spark, scratch_dir):
     raw = compare.data_dir("sf0.001")
     for name in os.listdir(raw):
