@@ -131,6 +131,31 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return joined.withColumn("alike", _alike(percent)("left", "right")).filter("alike").select("a", "b")
 
 
+def _shingle_changes(sets: DataFrame) -> DataFrame:
+    """Rows of ``hub``, ``shingle`` and ``n`` whose sums tell how many sets around a hub hold a shingle.
+
+    Most sets of a group are almost equal.  Each is compared with the hub's own: a set that
+    has most of it gives only the shingles in which the two differ, so the rows of a group
+    are its changes and not all that its texts have in common.
+    """
+    models = store(sets.groupBy("hub").agg(F.min_by("shingles", F.col("id") != F.col("hub")).alias("model")))
+    missing, equal = F.array_except("model", "shingles"), F.array_intersect("shingles", "model")
+    like = F.size(missing) < F.size(equal)
+    compared = store(
+        sets.join(models, "hub").select(
+            "hub",
+            F.when(like, F.array_except("shingles", "model")).otherwise(F.col("shingles")).alias("more"),
+            F.when(like, missing).alias("less"),
+        )
+    )
+    likes = compared.filter("less is not null").groupBy("hub").agg(F.count("*").alias("n"))
+    return (
+        compared.select("hub", F.explode("more").alias("shingle"), F.lit(1).alias("n"))
+        .union(compared.select("hub", F.explode("less").alias("shingle"), F.lit(-1).alias("n")))
+        .union(models.join(likes, "hub").select("hub", F.explode("model").alias("shingle"), "n"))
+    )
+
+
 def _close_changes(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """All pairs in groups around a ``hub`` that may be linked, found by unusual changes they have in common.
 
@@ -152,7 +177,7 @@ def _close_changes(groups: DataFrame, texts: DataFrame, percent: int) -> DataFra
     needed = _texts_of(groups.select("id"), texts).repartition("id").dropDuplicates(["id", "text"])
     sets = store(groups.join(needed, "id").select("hub", "id", "component", shingles("text").alias("shingles")))
     counts = store(
-        sets.select("hub", F.explode("shingles").alias("shingle")).groupBy("hub", "shingle").count().filter("count > 1")
+        _shingle_changes(sets).groupBy("hub", "shingle").agg(F.sum("n").alias("count")).filter("count > 1")
     )
     sizes = sets.groupBy("hub").agg(F.count("*").alias("size"))
     usual = store(
@@ -250,12 +275,13 @@ def near_duplicates(texts: DataFrame, percent: int = 80, permutations: int = PER
         .select("id", "band", F.coalesce("component", "id").alias("component"))
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    groups = materialize(
-        placed.join(mixed.filter("low < high").select("band"), "band", "left_semi")
-        .join(hubs.select("band", F.col("hub.id").alias("hub")), "band")
-        .select("hub", "id", "component")
-        .distinct()
-    )
+    members = store(placed.join(mixed.filter("low < high").select("band"), "band", "left_semi").join(hubs, "band"))
+    # Texts of a band that all lie around one more famous hub are compared there, or a family would be compared again
+    # around each of its members that is a hub of some bands.
+    tops = members.groupBy("id").agg(F.max("hub").alias("top"))
+    tops = members.join(tops, "id").groupBy("band").agg(F.min("top").alias("low"), F.max("top").alias("high"))
+    hub = F.when(F.col("low") == F.col("high"), F.col("high")).otherwise(F.col("hub"))
+    groups = materialize(members.join(tops, "band").select(hub["id"].alias("hub"), "id", "component").distinct())
     sizes = groups.groupBy("hub").agg(F.count("*").alias("size"))
     small = groups.join(sizes.filter(F.col("size") <= SMALL_GROUP), "hub").join(sketches, "id")
     compared = (

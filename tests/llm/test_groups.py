@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 from corpus_pipeline import near_dedup
@@ -268,6 +268,29 @@ def test_changes_of_a_hub_alone_bring_no_texts_together(spark):
     assert len(pairs) < len(family)
 
 
+def test_shingles_of_a_family_are_counted_by_its_changes(spark):
+    model = list(range(1000))
+    sets = [(0, 0, model), (0, 1, model[10:] + [5000]), (0, 2, list(range(3000, 3100)) + [7])]
+    sets += [(0, i, [*model[: i * 20], *model[i * 20 + 3 :], 4000, 6000 + i]) for i in range(3, 40)]
+    sets += [(9, i, [1, 2, i]) for i in range(3, 6)]
+    changes = near_duplicates_module._shingle_changes(spark.createDataFrame(sets, "hub long, id long, shingles array<long>"))
+    counts = {(hub, shingle): n for hub, shingle, n in changes.groupBy("hub", "shingle").sum("n").collect() if n}
+    assert counts == Counter((hub, shingle) for hub, _, own in sets for shingle in own)
+    assert changes.count() < 1500
+
+
+def test_a_family_is_compared_around_one_hub(spark, monkeypatch):
+    random, groups, compare = Random(2), [], near_duplicates_module._close_changes
+    monkeypatch.setattr(near_duplicates_module, "_close_changes", lambda g, *rest: groups.append(g) or compare(g, *rest))
+    base = [f"w{i}" for i in range(150)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 200):
+        places = set(random.sample(range(150), 5))
+        rows.append((i, " ".join(f"new{i}x{k}" if k in places else word for k, word in enumerate(base))))
+    near_duplicates(spark.createDataFrame(rows, DOCS), 85).collect()
+    assert 100 < groups[0].count() <= 1.1 * groups[0].select("id").distinct().count()
+
+
 def test_whole_documents_are_not_shuffled_to_remove_copies(spark):
     rows = [(i, f"text {i} " + " ".join(f"w{i // 2}x{j}" for j in range(60))) for i in range(40)] + [(None, "a b")]
     plan = near_dedup(spark, spark.createDataFrame([*rows, rows[1]], DOCS), "")
