@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from portolan.llm.near_duplicates import MAX_BROADCAST_IDS, near_duplicates
 from portolan.llm.shingles import MULTIPLIER, mix, window_hashes
-from portolan.llm.texts import per_text
+from portolan.llm.texts import add_per_text, per_text
 from portolan.session import broadcast_if_small, store
 
 MIN_WORDS = 20
@@ -23,7 +23,9 @@ RUN_WORDS = 2 * ANCHOR_WORDS
 """Equal runs of so many words are found wherever they lie."""
 
 
-def _paragraphs(min_words: int):
+def _paragraphs(documents: DataFrame, min_words: int) -> DataFrame:
+    """``documents`` with the paragraphs of each text in ``text``; they go back to Spark a few texts at a time."""
+
     def paragraphs(text: str) -> tuple:
         found, short = [], []
         for number, line in enumerate([*text.split("\n"), ""]):
@@ -38,7 +40,7 @@ def _paragraphs(min_words: int):
                 found.append({"line": number, "last": number, "text": line})
         return (found,)
 
-    return per_text(paragraphs, "found array<struct<line:int,last:int,text:string>>")
+    return add_per_text(documents, paragraphs, "found array<struct<line:int,last:int,text:string>>", into="text")
 
 
 def repeated_paragraphs(documents: DataFrame, percent: int = 80, min_words: int = MIN_WORDS) -> DataFrame:
@@ -51,8 +53,8 @@ def repeated_paragraphs(documents: DataFrame, percent: int = 80, min_words: int
     Null texts and documents without an id have no paragraphs.  A line of a repeated
     input row is reported once per row.
     """
-    found = documents.filter("doc_id is not null").select("doc_id", _paragraphs(min_words)("text").alias("p"))
-    paragraphs = found.select("doc_id", F.inline("p.found")).select(F.struct("doc_id", "line", "last").alias("id"), "text")
+    found = _paragraphs(documents.filter("doc_id is not null").select("doc_id", "text"), min_words)
+    paragraphs = found.select("doc_id", F.inline("text.found")).select(F.struct("doc_id", "line", "last").alias("id"), "text")
     grouped = store(near_duplicates(paragraphs, percent, SHORT_TEXT).select("id", "component"))
     shared = grouped.filter("id != component").select("component").distinct()
     lines = grouped.join(shared, "component", "left_semi").withColumn("line", F.explode(F.sequence("id.line", "id.last")))

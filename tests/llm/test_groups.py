@@ -11,6 +11,7 @@ from portolan.llm.decontamination import mark_contamination
 from portolan.llm.fixity import audit_replicas
 from portolan.llm.main_text import extract_main_text
 from portolan.llm import near_duplicates as near_duplicates_module
+from portolan.llm import paragraphs as paragraphs_module
 from portolan.llm.near_duplicates import near_duplicates
 from portolan.llm.paragraphs import all_repeats, repeated_paragraphs, repeated_runs
 from portolan.llm.shards import assign_shards
@@ -164,6 +165,14 @@ def test_repeated_paragraphs_name_the_copy_that_stays(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 1, 1, False), (2, 0, 1, 1, True)]
 
 
+def test_paragraphs_of_a_whole_batch_never_pile_up(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(paragraphs_module, "near_duplicates", lambda table, *rest: tables.append(table) or near_duplicates(table, *rest))
+    repeated_paragraphs(spark.createDataFrame([(1, "a b\n" * 30), (2, None)], DOCS))
+    plan = tables[0]._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
+
+
 def test_shared_runs_are_found_inside_long_and_over_short_lines(spark):
     words = [f"s{i}" for i in range(60)]
     own = [" ".join(f"{c}{i}" for i in range(100)) for c in "abcd"]
