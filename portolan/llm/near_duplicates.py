@@ -223,7 +223,9 @@ def _close_changes(groups: DataFrame, texts: DataFrame, percent: int) -> DataFra
     return central.union(meeting).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
 
 
-def near_duplicates(texts: DataFrame, percent: int = 80, permutations: int = PERMUTATIONS) -> DataFrame:
+def near_duplicates(
+    texts: DataFrame, percent: int = 80, permutations: int = PERMUTATIONS, computed: bool = False
+) -> DataFrame:
     """Group texts whose sets of five-word shingles are alike, directly or through others.
 
     ``permutations`` gives half the length of the signatures: a multiple of 32, more for
@@ -231,7 +233,8 @@ def near_duplicates(texts: DataFrame, percent: int = 80, permutations: int = PER
     100 * intersection >= ``percent`` * union.  Returns one row per input row: ``id``,
     ``n_shingles`` and ``component``, the smallest id reachable.  Null and wordless
     texts and rows without an id are linked with nothing.  Repeated rows come back as
-    often as they came in.
+    often as they came in.  Texts are read several times: with ``computed`` they are stored
+    first, so that what computes them runs once, and not beside the Python workers that sketch them.
 
     Equal sets are merged first, so a thousand copies count as one text.  In each band
     all texts are then compared with the one that shares most bands with others.  That
@@ -241,6 +244,8 @@ def near_duplicates(texts: DataFrame, percent: int = 80, permutations: int = PER
     in large groups, if they have changed the common text in the same way.
     """
     texts = texts.toDF("id", "text")
+    if computed:
+        texts = store(texts)
     sketched = store(
         texts.select("id", F.monotonically_increasing_id().alias("row"), _sketch(percent, permutations)("text").alias("s"))
         .select("id", "row", "s.*")

@@ -63,8 +63,12 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     short = [i for i in np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS))]
     whole = [window_hashes(split[i], len(split[i])) for i in short]
     windows, owner = np.concatenate([windows, *whole]), np.concatenate([owner, np.array(short, dtype=owner.dtype)])
-    order = np.lexsort((windows, owner))
-    windows, owner = windows[order], owner[order]
+    if short:
+        order = np.argsort(owner, kind="stable")
+        windows, owner = windows[order], owner[order]
+    ends = np.cumsum(np.bincount(owner, minlength=len(split))).tolist()
+    for start, end in zip([0, *ends], ends):  # much faster than one sort by text and value
+        windows[start:end].sort()
     first = np.ones(len(windows), dtype=bool)
     first[1:] = (windows[1:] != windows[:-1]) | (owner[1:] != owner[:-1])
     return windows[first], np.bincount(owner[first], minlength=len(split))

@@ -2,9 +2,12 @@
 
 import hashlib
 import re
+import time
 from collections import Counter, defaultdict
 from random import Random
 
+from pyspark.sql import functions as F
+
 from corpus_pipeline import near_dedup
 from portolan.llm.chats import chat_digests, fold_events, formatted_text, read_turns, render_chats
 from portolan.llm.decontamination import mark_contamination
@@ -173,6 +176,32 @@ def test_paragraphs_of_a_whole_batch_never_pile_up(spark, monkeypatch):
     assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
 
 
+def test_paragraphs_are_cut_once_and_not_beside_their_sketches(spark, monkeypatch):
+    plans = []
+
+    def watched(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return store(table)
+
+    for module in (near_duplicates_module, paragraphs_module):
+        monkeypatch.setattr(module, "store", watched)
+    repeated_paragraphs(spark.createDataFrame([(1, "a b\n" * 30), (2, None)], DOCS))
+    assert ["ArrowEvalPython" in plan for plan in plans if "MapInArrow" in plan] == [False]
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in re.findall(r"shuffle_\d+_\d+_\d+\.data", files.mkString(" "))}
+
+    before = shuffled()
+    assert len(store(spark.range(1000).groupBy(F.col("id") % 7).count()).collect()) == 7
+    end = time.time() + 10  # Spark removes them in the background
+    while shuffled() - before and time.time() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before
+
+
 def test_shared_runs_are_found_inside_long_and_over_short_lines(spark):
     words = [f"s{i}" for i in range(60)]
     own = [" ".join(f"{c}{i}" for i in range(100)) for c in "abcd"]
@@ -199,6 +228,29 @@ def test_repeated_runs_equal_brute_force(spark, texts):
     assert {(r.doc_id, r.paragraph, k) for r in found for k in range(r.begin, r.end)} == expected
 
 
+def test_repeated_runs_name_their_first_occurrence(spark):
+    random = Random(8)
+    stock = [f"w{i}" for i in range(400)]
+    texts = {}
+    for doc in range(60):  # passages of one text in other orders, some with a changed word
+        parts = [stock[(a := random.randrange(340)) : a + random.randrange(40, 200)] for _ in range(3)]
+        texts[doc] = [w if random.random() < 0.99 else f"new{random.randrange(3)}" for part in parts for w in part]
+        if doc % 5 == 4:
+            texts[doc] = texts[random.randrange(doc)]
+    places = defaultdict(list)
+    for doc, words in texts.items():
+        for i in range(len(words) - 49):
+            places[tuple(words[i : i + 50])].append((doc, i))
+    starts = {(doc, first[0], first[1] - i, i) for first, *more in places.values() if more for doc, i in [first, *more]}
+    expected = []
+    for doc, first, shift, i in starts:
+        if (doc, first, shift, i - 1) not in starts:
+            end = next(k for k in range(i, 10**6) if (doc, first, shift, k) not in starts)
+            expected.append((doc, 0, first, 0, (doc, 0) != (first, shift), i, end + 49))
+    found = repeated_runs(spark.createDataFrame([(doc, " ".join(words)) for doc, words in texts.items()], DOCS)).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_near_copies_over_short_lines_are_found(spark):
     words = [f"s{i}" for i in range(120)]
     edited = [w if i % 40 else "new" for i, w in enumerate(words)]
